@@ -49,3 +49,10 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def work_database(spark: SparkSession, name: str) -> str:
+    """Create a new, empty database whose tables live under a fresh work folder."""
+    db = f"{name}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{work_dir(spark, db)}'")
+    return db
