@@ -56,3 +56,13 @@ def work_database(spark: SparkSession, name: str) -> str:
     db = f"{name}_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{work_dir(spark, db)}'")
     return db
+
+
+def write_version(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new table version (a fresh Parquet folder under the
+    shared work folder) and return the version read back.  Earlier versions
+    stay readable until the caller replaces them."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
