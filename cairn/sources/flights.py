@@ -18,6 +18,8 @@ from cairn.sources.lines import (
     first_failure,
     is_int32_text,
     split_every_comma,
+    spread_small_input,
+    with_fields,
 )
 
 MIN_FIELDS = 19
@@ -38,8 +40,8 @@ def _na_int(c: Column) -> Column:
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Every non-header line with its typed fields and ``reason`` (NULL if valid)."""
-    f = split_every_comma(F.col("line"))
-    parsed = body_lines(lines).select("line_id", "file_name", "line", f.alias("_f"))
+    body = spread_small_input(body_lines(lines).select("line_id", "file_name", "line"))
+    parsed = with_fields(body, split_every_comma(F.col("line")))
 
     def g(i: int) -> Column:
         return field(F.col("_f"), i)

@@ -22,6 +22,31 @@ def body_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") != 1)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small file stored as one row group is read by one task; parsing is the
+    costly step, so such an input is redistributed round-robin first.  A large
+    input already has at least as many partitions as cores and is left alone,
+    so no shuffle of raw lines happens at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def with_fields(df: DataFrame, fields: Column, name: str = "_f") -> DataFrame:
+    """Add the split fields of each line as one array column, computed once.
+
+    The array comes out of a generator over a one-element array.  Filters on
+    the fields therefore stay above it; otherwise the optimizer pushes them
+    below the projection and inlines the split into every field test, which
+    re-splits the line once per test.
+    """
+    return df.select("*", F.explode(F.array(fields)).alias(name))
+
+
 def split_every_comma(line: Column) -> Column:
     """Split on every comma, keeping empty and trailing fields; no quoting."""
     return F.split(line, ",", -1)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.sources.lines import field, first_failure, is_int64_text, split_every_comma
+from cairn.sources.lines import field, first_failure, is_int64_text, split_every_comma, spread_small_input, with_fields
 
 STAFF_FIELDS = ["empno", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno"]
 STAFF_TYPES = {
@@ -47,7 +47,8 @@ def _present(c: Column) -> Column:
 def parse_staff_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``n_fields``, its typed columns and ``reason`` (NULL if the
     line is accepted).  Typed columns are NULL on rejected lines."""
-    parsed = lines.select("line_id", "line", split_every_comma(F.col("line")).alias("_f"))
+    body = spread_small_input(lines.select("line_id", "line"))
+    parsed = with_fields(body, split_every_comma(F.col("line")))
     raw = {name: F.nullif(field(F.col("_f"), i), F.lit("")) for i, name in enumerate(STAFF_FIELDS)}
 
     def integer_ok(name: str) -> Column:

@@ -1,4 +1,9 @@
-"""Comparing a Spark result with DuckDB SQL over the same Parquet tables."""
+"""Comparing a Spark result with DuckDB SQL over the same Parquet tables.
+
+Rows are compared as multisets.  Decimals compare exactly (as text of their
+value); floating-point values compare with a relative tolerance, since two
+engines may sum in different orders.
+"""
 
 from __future__ import annotations
 
@@ -10,16 +15,16 @@ import os
 
 import duckdb
 
+REL_TOL = 1e-9
+
 
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.12g}")
+        return decimal.Decimal(v).normalize()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -30,15 +35,35 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
+    return v
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _coarse(x) if x is not None else 0) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=1e-12)
+    if isinstance(a, (int, float, decimal.Decimal)) and isinstance(b, (int, float, decimal.Decimal)) and not (
+        isinstance(a, bool) or isinstance(b, bool)
+    ):
+        if isinstance(a, float) or isinstance(b, float):
+            return math.isclose(float(a), float(b), rel_tol=REL_TOL, abs_tol=1e-12)
+        return decimal.Decimal(a) == decimal.Decimal(b)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -55,9 +80,13 @@ def duckdb_rows(sql: str, data_dir: str) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
 
 
+def same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    return len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want))
+
+
 def assert_matches_sql(df, sql: str, data_dir: str) -> None:
     got = rows_of_spark(df)
     want = duckdb_rows(sql, data_dir)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i}: spark {a} != sql {b}"
+        assert _close(a, b), f"row {i}: spark {a} != sql {b}"
