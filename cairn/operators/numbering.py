@@ -1,14 +1,21 @@
-"""Gap-free numbering of rows in a total order, without a single-task window.
+"""Row numbers and previous-row lookups in a total order, without single-task
+windows.
 
-``row_number()`` over a window with no partition moves every row into one task.
-Here rows are range-partitioned on the order instead, sorted inside each range,
-and checkpointed so the ranges are fixed.  Each row's number is then its index
-inside its range plus the number of rows in all earlier ranges.  The only data
-that meets in one place is one count per range.
+``row_number()`` or ``lag()`` over a window with no partition (or one hot
+partition) moves every row of it into one task.  Here rows are
+range-partitioned on the order instead, sorted inside each range, and
+checkpointed so the ranges are fixed.  Each range is then a balanced unit of
+work:
 
-Group positions use the same numbering with the group columns leading the order.
-A group's statistics are gathered per (range, group), so a group holding a large
-share of all rows is spread over many ranges and tasks, never pulled into one.
+* a row's number is its index inside its range plus the size of all earlier
+  ranges;
+* a row's predecessor is the previous row of its range, or, for a range's first
+  row, the last row of the nearest earlier non-empty range.
+
+The only data that meets in one place is one small row per range (or per range
+and group).  Group positions put the group columns first in the order;
+statistics are gathered per (range, group), so a group holding a large share
+of all rows is spread over many ranges and tasks.
 """
 
 from __future__ import annotations
@@ -27,18 +34,9 @@ def _sort_exprs(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
-def number_rows(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    group_cols: Sequence[str] | None = None,
-    num_ranges: int | None = None,
-) -> DataFrame:
-    """Add ``_rn``: 1..N in the given order (names sort ascending, NULLs last).
-
-    With ``group_cols``, which must lead ``order``, also add ``_group_rn``
-    (1-based position inside the group) and ``_group_n`` (group size).
-    The numbers do not depend on how the input is partitioned.
-    """
+def ranged_rows(df: DataFrame, order: Sequence[Column | str], num_ranges: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order``, checkpointed, with
+    ``_pid`` (range index, in order) and ``_local`` (0-based index in range)."""
     spark = df.sparkSession
     exprs = _sort_exprs(order)
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -47,48 +45,97 @@ def number_rows(
         "*",
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
-    ).withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS))
+    )
+    return tagged.withColumn(
+        "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS)
+    ).drop("_mid")
+
 
-    # One row per range: its size and the number of rows before it.
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
+def _range_offsets(per_range: DataFrame) -> DataFrame:
+    """(_pid, _offset): rows in all earlier ranges, from one row per range."""
+    return per_range.select(
         "_pid",
         F.coalesce(
-            F.sum("_size").over(
-                Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    numbered = tagged.join(F.broadcast(offsets), "_pid").withColumn(
-        "_rn", F.col("_offset") + F.col("_local") + F.lit(1)
+
+
+def number_rows(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    group_cols: Sequence[str] | None = None,
+    num_ranges: int | None = None,
+) -> DataFrame:
+    """Add ``_rn``: 1..N in the given order (names sort ascending, NULLs last).
+
+    With ``group_cols``, which must lead ``order``, also add ``_group_rn``
+    (1-based position inside the group) and ``_group_n`` (group size).
+    The numbers do not depend on how the input is partitioned.  The ranged
+    rows are read twice: once for the per-range statistics, once for output.
+    """
+    rows = ranged_rows(df, order, num_ranges)
+    keys = list(group_cols or [])
+    # One pass: per (range, group) size and first local index.
+    per_range_group = rows.groupBy("_pid", *keys).agg(
+        F.count(F.lit(1)).alias("_n_in_range"), F.min("_local").alias("_first_local")
     )
-    if not group_cols:
-        return numbered.drop("_pid", "_mid", "_local", "_offset")
+    sizes = per_range_group.groupBy("_pid").agg(F.sum("_n_in_range").alias("_size"))
+    offsets = _range_offsets(sizes)
+    if not keys:
+        numbered = rows.join(F.broadcast(offsets), "_pid")
+        return numbered.withColumn("_rn", F.col("_offset") + F.col("_local") + F.lit(1)).drop(
+            "_pid", "_local", "_offset"
+        )
 
-    # Per (range, group): first number and size; then per group over its ranges.
-    keys = list(group_cols)
-    per_range = numbered.groupBy("_pid", *keys).agg(
-        F.min("_rn").alias("_first_in_range"), F.count(F.lit(1)).alias("_n_in_range")
+    stats = per_range_group.join(F.broadcast(offsets), "_pid").withColumn(
+        "_first_rn", F.col("_offset") + F.col("_first_local") + F.lit(1)
     )
-    per_group = per_range.groupBy(*keys).agg(
-        F.min("_first_in_range").alias("_group_first"), F.sum("_n_in_range").alias("_group_n")
+    per_group = stats.groupBy(*keys).agg(
+        F.min("_first_rn").alias("_group_first"), F.sum("_n_in_range").alias("_group_n")
     )
-    gk = per_group.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "_group_first", "_group_n")
-    stats = per_range.join(
-        gk, [per_range[k].eqNullSafe(gk[f"_g_{k}"]) for k in keys]
-    ).select(
+    g = per_group.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "_group_first", "_group_n")
+    stats = stats.join(g, [stats[k].eqNullSafe(g[f"_g_{k}"]) for k in keys]).select(
         F.col("_pid").alias("_s_pid"),
         *[F.col(k).alias(f"_s_{k}") for k in keys],
+        "_offset",
         "_group_first",
         "_group_n",
     )
-    cond = [numbered["_pid"] == stats["_s_pid"]] + [
-        numbered[k].eqNullSafe(stats[f"_s_{k}"]) for k in keys
-    ]
-    out = numbered.join(stats, cond).withColumn(
-        "_group_rn", F.col("_rn") - F.col("_group_first") + F.lit(1)
+    cond = [rows["_pid"] == stats["_s_pid"]] + [rows[k].eqNullSafe(stats[f"_s_{k}"]) for k in keys]
+    out = (
+        rows.join(stats, cond)
+        .withColumn("_rn", F.col("_offset") + F.col("_local") + F.lit(1))
+        .withColumn("_group_rn", F.col("_rn") - F.col("_group_first") + F.lit(1))
+    )
+    return out.drop("_pid", "_s_pid", "_local", "_offset", "_group_first", *[f"_s_{k}" for k in keys])
+
+
+def previous_in_order(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    carry: Sequence[str],
+    num_ranges: int | None = None,
+) -> DataFrame:
+    """Add ``_prev_<c>`` for each ``c`` in ``carry``: the value on the previous
+    row in the total order, and ``_has_prev`` (false only for the first row).
+
+    Inside a range the previous row comes from a window over that range only
+    (ranges are balanced by construction).  A range's first row takes the last
+    row of the nearest earlier non-empty range from a table with one row per
+    range, which is broadcast.
+    """
+    rows = ranged_rows(df, order, num_ranges)
+    carried = F.struct(*[F.col(c) for c in carry])
+    last = rows.groupBy("_pid").agg(F.max_by(carried, F.col("_local")).alias("_last"))
+    boundary = last.select(
+        F.col("_pid").alias("_b_pid"), F.lag("_last").over(Window.orderBy("_pid")).alias("_before")
     )
-    return out.drop(
-        "_pid", "_s_pid", "_mid", "_local", "_offset", "_group_first", *[f"_s_{k}" for k in keys]
+    w = Window.partitionBy("_pid").orderBy("_local")
+    inside = rows.withColumn("_lag", F.lag(carried).over(w))
+    joined = inside.join(F.broadcast(boundary), inside["_pid"] == boundary["_b_pid"], "left")
+    prev = F.when(F.col("_local") == 0, F.col("_before")).otherwise(F.col("_lag"))
+    return joined.select(
+        *df.columns, prev.isNotNull().alias("_has_prev"), *[prev[c].alias(f"_prev_{c}") for c in carry]
     )

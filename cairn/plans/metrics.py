@@ -5,24 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators.numbering import number_rows
+from cairn.operators.numbering import previous_in_order
 from cairn.session import read_table
 
 
 def counter_deltas(samples: DataFrame, metric: str, ts: str, reading: str, tie_cols: list[str]) -> DataFrame:
     """Per metric, each sample's reading minus the previous sample's.
 
-    Samples are numbered in (metric, ts, ties...) order with range partitions,
-    then each row meets its predecessor by an equi-join on the number: the
-    shuffle is balanced on unique numbers, so a metric with most of the samples
-    is not pulled into one window partition.
+    The previous sample comes from a range-partitioned order over (metric, ts,
+    ties...), so a metric holding most of the samples is spread over many
+    balanced ranges instead of one window partition.  A predecessor from
+    another metric means the row is its metric's first sample.
     """
     order = [metric, ts, *tie_cols]
-    numbered = number_rows(samples, order, group_cols=[metric])
-    prev = numbered.select((F.col("_rn") + 1).alias("_next_rn"), F.col(reading).alias("_prev_reading"))
-    joined = numbered.join(prev, F.col("_rn") == F.col("_next_rn"), "left")
-    delta = F.when(F.col("_group_rn") > 1, F.col(reading) - F.col("_prev_reading"))
-    return joined.withColumn("delta", delta)
+    with_prev = previous_in_order(samples, order, [metric, reading])
+    same_metric = F.col("_has_prev") & F.col(f"_prev_{metric}").eqNullSafe(F.col(metric))
+    delta = F.when(same_metric, F.col(reading) - F.col(f"_prev_{reading}"))
+    return with_prev.withColumn("delta", delta)
 
 
 def events_counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from cairn.operators import changes as C
 from cairn.operators import history as H
 from cairn.operators import integrity as I
 from cairn.operators.joins import band_join, product
-from cairn.operators.numbering import number_rows
+from cairn.operators.numbering import number_rows, previous_in_order
 from cairn.operators.quantified import compare_all, compare_any, set_summary
 
 
@@ -41,6 +41,23 @@ def test_numbering_spreads_a_hot_group(spark):
     assert hot == list(range(1, 1801))
 
 
+def test_previous_in_order_across_ranges(spark):
+    # Most rows in one group; more ranges than distinct values leaves some empty.
+    rows = [("hot" if i % 9 else None, i // 3, float(i)) for i in range(900)]
+    df = spark.createDataFrame(rows, "g string, t int, v double")
+    expected_order = sorted(rows, key=lambda r: (r[0] is None, r[0] or "", r[1], r[2]))
+    expected = {}
+    for i, r in enumerate(expected_order):
+        expected[r[2]] = expected_order[i - 1] if i else None
+    for parts in (1, 4, 50):
+        got = previous_in_order(df.repartition(parts), ["g", "t", "v"], ["g", "v"], num_ranges=parts)
+        for r in got.collect():
+            prev = expected[r["v"]]
+            assert r["_has_prev"] == (prev is not None)
+            if prev is not None:
+                assert (r["_prev_g"], r["_prev_v"]) == (prev[0], prev[2])
+
+
 values = st.lists(st.one_of(st.none(), st.integers(-3, 3)), max_size=5)
 
 
