@@ -96,3 +96,18 @@ def set_null_on_delete(child: DataFrame, child_key: str, removed: DataFrame, rem
     return joined.withColumn(
         child_key, F.when(F.col("_hit"), F.lit(None)).otherwise(F.col(child_key)).cast(dict(child.dtypes)[child_key])
     ).select(*child.columns)
+
+
+def decimal_bound_violations(df: DataFrame, key: str, bounds: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """(key, column_name, value) for numbers that do not fit NUMBER(p, s):
+    rounded to s places, their magnitude reaches 10^(p - s).  NULL passes."""
+    checks = F.array(
+        *[
+            F.when(
+                F.abs(F.round(F.col(c).cast("decimal(38,10)"), s)) >= F.lit(10 ** (p - s)),
+                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")),
+            )
+            for c, (p, s) in bounds.items()
+        ]
+    )
+    return df.select(key, F.explode(F.array_compact(checks)).alias("_v")).select(key, "_v.column_name", "_v.value")

@@ -67,3 +67,16 @@ def inequality_join(df: DataFrame, other: DataFrame, cond: Column, row_limit: in
     if other.count() <= row_limit:
         return df.join(F.broadcast(other), cond)
     return df.join(other, cond)
+
+
+def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on every column name the two sides share, each shared column once
+    in the output.  Shared columns of different types are an error."""
+    shared = [c for c in left.columns if c in right.columns]
+    if not shared:
+        raise ValueError("the two sides share no column name")
+    lt, rt = dict(left.dtypes), dict(right.dtypes)
+    differing = [c for c in shared if lt[c] != rt[c]]
+    if differing:
+        raise ValueError(f"shared columns with different types: {differing}")
+    return left.join(right, shared, how)

@@ -20,7 +20,7 @@ of all rows is spread over many ranges and tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,3 +139,40 @@ def previous_in_order(
     return joined.select(
         *df.columns, prev.isNotNull().alias("_has_prev"), *[prev[c].alias(f"_prev_{c}") for c in carry]
     )
+
+
+def number_segments(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    carry: Sequence[str],
+    starts: Callable[[Column], Column],
+    num_ranges: int | None = None,
+) -> DataFrame:
+    """Split the total order into runs and add ``_segment``, the run's number.
+
+    ``starts(prev)`` receives the previous row's ``carry`` columns as a struct
+    (NULL for the first row) and returns whether the current row opens a new
+    run.  Runs are numbered by a running count of starts: inside a range by a
+    window over that range, plus the number of starts in earlier ranges from a
+    one-row-per-range table.  A run spanning many ranges (a very active key) is
+    handled by many tasks.
+    """
+    rows = ranged_rows(df, order, num_ranges)
+    carried = F.struct(*[F.col(c) for c in carry])
+    last = rows.groupBy("_pid").agg(F.max_by(carried, F.col("_local")).alias("_last"))
+    boundary = last.select(
+        F.col("_pid").alias("_b_pid"), F.lag("_last").over(Window.orderBy("_pid")).alias("_before")
+    )
+    w = Window.partitionBy("_pid").orderBy("_local")
+    inside = rows.withColumn("_lag", F.lag(carried).over(w))
+    joined = inside.join(F.broadcast(boundary), inside["_pid"] == boundary["_b_pid"], "left")
+    prev = F.when(F.col("_local") == 0, F.col("_before")).otherwise(F.col("_lag"))
+    flagged = joined.withColumn("_start", F.coalesce(starts(prev), F.lit(True)).cast("long"))
+    per_range = flagged.groupBy("_pid").agg(F.sum("_start").alias("_size"))
+    offsets = _range_offsets(per_range)
+    running = F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        flagged.withColumn("_within", running)
+        .join(F.broadcast(offsets), "_pid")
+        .select(*df.columns, (F.col("_offset") + F.col("_within")).alias("_segment"))
+    )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators.joins import band_join, inequality_join, product
+from cairn.operators.joins import band_join, inequality_join, natural_join, product
 from cairn.operators.numbering import number_rows
 from cairn.plans.staff import exact_mean
 from cairn.session import read_table
@@ -26,7 +26,7 @@ def _dept(spark: SparkSession, data_dir: str) -> DataFrame:
 def emp_dept_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff with their department's name and location (equi-join on deptno,
     one deptno column, as NATURAL or USING would give)."""
-    return _emp(spark, data_dir).join(_dept(spark, data_dir), "deptno").select(
+    return natural_join(_emp(spark, data_dir), _dept(spark, data_dir).drop("created")).select(
         "empno", "ename", "deptno", "dname", "loc"
     )
 

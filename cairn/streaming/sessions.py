@@ -21,9 +21,10 @@ source position, so restarts neither lose nor double-count events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators.numbering import number_segments
 from cairn.streaming.common import file_stream, use_disk_backed_state
 
 SESSION_COLUMNS = ["client_id", "session_start", "session_end", "events", "posts"]
@@ -31,10 +32,24 @@ SESSION_COLUMNS = ["client_id", "session_start", "session_end", "events", "posts
 
 def sessionize(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Batch sessions per client: first and last event time, distinct events
-    and distinct posts.  Uses Spark's session windows (sort-based, spillable)."""
-    window = F.session_window(F.col("ts"), f"{gap_seconds} seconds")
+    and distinct posts.
+
+    Events are ordered by (client, time, id) over range partitions; an event
+    opens a session when the previous event belongs to another client or lies
+    more than ``gap_seconds`` before it.  Sessions are numbered by a running
+    count of openings (see :func:`number_segments`), so one client with a very
+    large share of the events is still spread over many tasks.
+    """
+    gap_micros = gap_seconds * 1_000_000
+
+    def opens(prev: Column) -> Column:
+        same_client = prev["client_id"] == F.col("client_id")
+        close = F.timestamp_diff("MICROSECOND", prev["ts"], F.col("ts")) <= F.lit(gap_micros)
+        return ~(same_client & close)
+
+    numbered = number_segments(events, ["client_id", "ts", "hit_id"], ["client_id", "ts"], opens)
     return (
-        events.groupBy("client_id", window.alias("_w"))
+        numbered.groupBy("client_id", "_segment")
         .agg(
             F.min("ts").alias("session_start"),
             F.max("ts").alias("session_end"),
@@ -58,7 +73,7 @@ def start_sessions(
         new.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
         everything = spark.read.parquet(store).filter(F.col("batch_id") <= batch_id)
         touched = new.select("client_id").distinct()
-        history = everything.join(touched, "client_id", "left_semi")
+        history = everything.join(touched, "client_id", "left_semi").drop("batch_id")
         newest = everything.agg(F.max("ts").alias("m")).scalar()
         sessions = sessionize(history, gap_seconds).withColumn(
             "closed", F.col("session_end") < newest - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_seconds))

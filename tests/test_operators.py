@@ -137,3 +137,72 @@ def test_state_at_breaks_ties_and_deletes(spark):
     at_t = sorted(tuple(r) for r in H.state_at(events, "id", ["v"], F.lit(t).cast("timestamp_ntz")).collect())
     assert at_t == [(1, "a2")]  # the log row wins a tie with the base row; 2 is deleted
     assert sorted(tuple(r) for r in H.state_at(events, "id", ["v"]).collect()) == [(1, "a2"), (2, "b3")]
+
+
+def test_natural_join_checks_types(spark):
+    from cairn.operators.joins import natural_join
+
+    a = spark.createDataFrame([(1, "x")], "k int, s string")
+    b = spark.createDataFrame([(1, 2.0)], "k int, v double")
+    assert natural_join(a, b).columns == ["k", "s", "v"]
+    with pytest.raises(ValueError):
+        natural_join(a, spark.createDataFrame([("1",)], "k string"))
+
+
+def test_read_line_files(spark, tmp_path):
+    from cairn.sources.lines import read_line_files
+
+    # Made-up text files with a header line each.
+    (tmp_path / "a.txt").write_text("head a\nx1\n\nx3\n")
+    (tmp_path / "b.txt").write_text("head b\ny1\n")
+    rows = read_line_files(spark, str(tmp_path)).collect()
+    got = sorted((r["file_name"], r["line_no"], r["line"]) for r in rows)
+    assert got == [("a.txt", 1, "head a"), ("a.txt", 2, "x1"), ("a.txt", 3, ""), ("a.txt", 4, "x3"),
+                   ("b.txt", 1, "head b"), ("b.txt", 2, "y1")]
+    assert len({r["line_id"] for r in rows}) == len(rows)
+
+
+def test_sessions_of_a_hot_client_span_ranges(spark):
+    import datetime as _dt
+
+    from cairn.streaming.sessions import sessionize
+
+    # Made-up hits: one client with most events, gaps exactly at and above the limit.
+    base = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
+    rows, t, hid = [], base, 0
+    for i in range(600):
+        t += _dt.timedelta(seconds=1800 if i % 50 == 0 else (1801 if i % 77 == 0 else 60))
+        hid += 1
+        rows.append((hid, i % 7, "hot", t))
+    for j in range(30):
+        hid += 1
+        rows.append((hid, 1, f"c{j % 3}", base + _dt.timedelta(hours=j)))
+    df = spark.createDataFrame(rows, "hit_id long, seq long, client_id string, ts timestamp")
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    try:
+        got = sorted((r["client_id"], r["session_start"], r["events"]) for r in sessionize(df).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want, by_client = [], {}
+    for r in sorted(rows, key=lambda r: (r[2], r[3], r[0])):
+        by_client.setdefault(r[2], []).append(r)
+    for client, evs in by_client.items():
+        start, n, prev = None, 0, None
+        for e in evs:
+            if prev is None or (e[3] - prev).total_seconds() > 1800:
+                if start is not None:
+                    want.append((client, start, n))
+                start, n = e[3], 0
+            n += 1
+            prev = e[3]
+        want.append((client, start, n))
+    def norm(v):
+        return v.astimezone(_dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+
+    assert [(c, norm(s), n) for c, s, n in got] == sorted((c, norm(s), n) for c, s, n in want)
+
+
+def test_decimal_bounds(spark):
+    df = spark.createDataFrame([(1, 99999.994), (2, 99999.995), (3, None), (4, -100000.0)], "k int, v double")
+    got = sorted(r["k"] for r in I.decimal_bound_violations(df, "k", {"v": (7, 2)}).collect())
+    assert got == [2, 4]
