@@ -60,6 +60,27 @@ def board_page(spark: SparkSession, data_dir: str, page: int = 1, size: int = 10
     )
 
 
+def board_page_after(spark: SparkSession, data_dir: str, after_seq: int | None = None, size: int = 10) -> DataFrame:
+    """One page of the list, newest post number first, chosen by the last post
+    number already shown (keyset paging): the ``size`` posts with the largest
+    ``seq`` below ``after_seq``; without ``after_seq`` the first page.
+
+    Unlike a page number, the key filter reaches the Parquet scan (row groups
+    wholly above it are skipped) and each task keeps only ``size`` rows, so a
+    deep page costs no more than the first one."""
+    if size < 1:
+        raise ValueError("size must be at least 1")
+    order = [F.col("seq").desc()]
+    posts = _board(spark, data_dir)
+    if after_seq is not None:
+        posts = posts.filter(F.col("seq") < F.lit(after_seq))
+    rows = posts.orderBy(*order).limit(size)
+    return _ranked(rows, order, "place", 1).select(
+        "place", "seq", "id", "name", "subject", "content", "hit",
+        F.date_format("logtime", "yyyy.MM.dd").alias("logtime_text"),
+    )
+
+
 def board_page_index(spark: SparkSession, data_dir: str, page: int = 1, size: int = 10, block: int = 3) -> DataFrame:
     """Page count and the block of page numbers around ``page``; an empty board
     has one page."""
@@ -141,6 +162,11 @@ BOARD_PAGE_SQL = """
 SELECT * FROM (SELECT row_number() OVER (ORDER BY seq DESC) AS rn, seq, id, name, subject, content, hit,
                       strftime(logtime, '%Y.%m.%d') AS logtime_text FROM board) WHERE rn BETWEEN 1 AND 10
 """
+BOARD_PAGE_AFTER_SQL = """
+SELECT row_number() OVER (ORDER BY seq DESC) AS place, seq, id, name, subject, content, hit,
+       strftime(logtime, '%Y.%m.%d') AS logtime_text
+FROM board ORDER BY seq DESC LIMIT 10
+"""
 BOARD_PAGE_INDEX_SQL = """
 SELECT count(*) AS total_rows, CAST(trunc((count(*) - 1) / 10) + 1 AS BIGINT) AS total_pages,
        CAST(1 AS BIGINT) AS block_start, CAST(least(3, trunc((count(*) - 1) / 10) + 1) AS BIGINT) AS block_end

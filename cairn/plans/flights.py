@@ -86,6 +86,12 @@ def flight_delays_both(spark: SparkSession, data_dir: str, output_path: str | No
     return back.select(F.col("kind").cast("string"), "year", "month", "delayed")
 
 
+def flight_delays_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid flights and delayed departures and arrivals per carrier, year and
+    month: the delay-count job keyed by the airline as well."""
+    return fl.carrier_monthly_delays(fl.valid_flights(_lines(spark, data_dir)))
+
+
 def flight_lines_parse(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Typed flight rows written as a table, invalid lines written with their
     reason to ``<output>/quarantine``.  Returns the typed table read back."""
@@ -183,6 +189,14 @@ STATUS_COUNTERS_SQL = (
          FROM flights"""
 )
 
+CARRIER_DELAYS_SQL = (
+    "WITH " + VALID_FLIGHTS_SQL_CTE
+    + """SELECT carrier, year, month, CAST(count(*) AS BIGINT) AS flights,
+                CAST(count(*) FILTER (WHERE dep_delay > 0) AS BIGINT) AS departure_delayed,
+                CAST(count(*) FILTER (WHERE arr_delay > 0) AS BIGINT) AS arrival_delayed
+         FROM flights GROUP BY carrier, year, month"""
+)
+
 FLIGHT_ROWS_SQL = (
     "WITH " + VALID_FLIGHTS_SQL_CTE
     + "SELECT line_id, file_name, year, month, carrier, arr_delay, dep_delay, distance FROM flights"

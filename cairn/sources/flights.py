@@ -94,6 +94,17 @@ def monthly_delays(flights: DataFrame, direction: str) -> DataFrame:
     )
 
 
+def carrier_monthly_delays(flights: DataFrame) -> DataFrame:
+    """(carrier, year, month, flights, departure_delayed, arrival_delayed) for
+    every carrier and month with at least one valid flight, from one pass.
+    Counts are combined map-side, so a carrier flying a large share of all
+    flights costs no more in the shuffle than any other."""
+    return flights.groupBy("carrier", "year", "month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        *[F.count_if(F.col(col) > 0).alias(f"{direction}_delayed") for direction, col in DELAY_FIELD.items()],
+    )
+
+
 def monthly_class_counts(flights: DataFrame) -> DataFrame:
     """Per (year, month): delayed, on-time, early and missing counts of both
     directions.  One pass over the flights yields everything the monthly delay

@@ -21,10 +21,10 @@ source position, so restarts neither lose nor double-count events.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators.numbering import number_segments
+from cairn.operators.sessions import inactivity_sessions
 from cairn.streaming.common import file_stream, use_disk_backed_state
 
 SESSION_COLUMNS = ["client_id", "session_start", "session_end", "events", "posts"]
@@ -32,31 +32,11 @@ SESSION_COLUMNS = ["client_id", "session_start", "session_end", "events", "posts
 
 def sessionize(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Batch sessions per client: first and last event time, distinct events
-    and distinct posts.
-
-    Events are ordered by (client, time, id) over range partitions; an event
-    opens a session when the previous event belongs to another client or lies
-    more than ``gap_seconds`` before it.  Sessions are numbered by a running
-    count of openings (see :func:`number_segments`), so one client with a very
-    large share of the events is still spread over many tasks.
-    """
-    gap_micros = gap_seconds * 1_000_000
-
-    def opens(prev: Column) -> Column:
-        same_client = prev["client_id"] == F.col("client_id")
-        close = F.timestamp_diff("MICROSECOND", prev["ts"], F.col("ts")) <= F.lit(gap_micros)
-        return ~(same_client & close)
-
-    numbered = number_segments(events, ["client_id", "ts", "hit_id"], ["client_id", "ts"], opens)
-    return (
-        numbered.groupBy("client_id", "_segment")
-        .agg(
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
-            F.count_distinct("hit_id").alias("events"),
-            F.count_distinct("seq").alias("posts"),
-        )
-        .select(*SESSION_COLUMNS)
+    and distinct posts (see :func:`cairn.operators.sessions.inactivity_sessions`,
+    which keeps a client with a very large share of the events spread over
+    many tasks)."""
+    return inactivity_sessions(events, "client_id", "ts", "hit_id", gap_seconds, [("seq", "posts")]).select(
+        *SESSION_COLUMNS
     )
 
 

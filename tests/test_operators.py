@@ -206,3 +206,64 @@ def test_decimal_bounds(spark):
     df = spark.createDataFrame([(1, 99999.994), (2, 99999.995), (3, None), (4, -100000.0)], "k int, v double")
     got = sorted(r["k"] for r in I.decimal_bound_violations(df, "k", {"v": (7, 2)}).collect())
     assert got == [2, 4]
+
+
+def test_inactivity_sessions_match_brute_force(spark):
+    import datetime as _dt
+
+    from cairn.operators.sessions import inactivity_sessions
+
+    # Made-up events: a hot user, a NULL user, untimed events, a repeated
+    # event, and gaps exactly at and just above the limit.
+    base = _dt.datetime(2024, 1, 1)
+    rows, t, eid = [], base, 0
+    for i in range(500):
+        t += _dt.timedelta(seconds=600 if i % 40 == 0 else (601 if i % 63 == 0 else 30))
+        eid += 1
+        rows.append((eid, t, 7, ["view", "click"][i % 2]))
+    for j in range(20):
+        eid += 1
+        rows.append((eid, base + _dt.timedelta(minutes=7 * j), None if j % 2 else 8, "view"))
+    rows += [(9001, None, 7, "error"), (9002, None, 7, "view"), (9003, None, None, "view")]
+    rows += [rows[5], (rows[6][0], rows[6][1], 7, "other")]
+    df = spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id long, event_type string")
+    got = sorted(
+        (r["user_id"] is None, r["user_id"] or 0, r["session_start"] or base, r["events"], r["event_types"])
+        for r in inactivity_sessions(
+            df.repartition(5), "user_id", "ts", "event_id", 600, [("event_type", "event_types")]
+        ).collect()
+    )
+
+    want, by_user = [], {}
+    for r in rows:
+        by_user.setdefault(r[2], []).append(r)
+    for user, evs in by_user.items():
+        timed = sorted((e for e in evs if e[1] is not None), key=lambda e: (e[1], e[0]))
+        groups, prev = [], None
+        for e in timed:
+            if prev is None or (e[1] - prev).total_seconds() > 600:
+                groups.append([])
+            groups[-1].append(e)
+            prev = e[1]
+        untimed = [e for e in evs if e[1] is None]
+        for g in groups:
+            want.append((user is None, user or 0, g[0][1], len({e[0] for e in g}), len({e[3] for e in g})))
+        if untimed:
+            want.append((user is None, user or 0, base, len({e[0] for e in untimed}), len({e[3] for e in untimed})))
+    assert got == sorted(want)
+    assert sum(r[3] for r in got) >= len({r[0] for r in rows})
+
+
+def test_keyset_page_follows_numbered_pages(spark, data_root):
+    from cairn.plans import board
+
+    for sub in ("sf0.001", "odd"):
+        data = f"{data_root}/{sub}"
+        last = None
+        for page in (1, 2, 3):
+            by_number = [tuple(r)[1:] for r in board.board_page(spark, data, page=page, size=7).orderBy("rn").collect()]
+            by_key = [tuple(r)[1:] for r in board.board_page_after(spark, data, last, size=7).orderBy("place").collect()]
+            assert by_key == by_number
+            last = by_key[-1][0]
+        smallest = board._board(spark, data).agg({"seq": "min"}).collect()[0][0]
+        assert board.board_page_after(spark, data, smallest, size=7).count() == 0

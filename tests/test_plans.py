@@ -47,3 +47,15 @@ def test_top_k_is_planned_as_top_k(spark, sf):
 def test_repeated_keys_is_aggregate_and_join(spark, sf):
     text = plan_text(lineitems.lineitem_repeated_keys(spark, sf))
     assert "HashAggregate" in text and "Window" not in text
+
+
+def test_keyset_page_filter_reaches_the_scan(spark, sf):
+    text = plan_text(board.board_page_after(spark, sf, after_seq=100).drop("place"))
+    assert "LessThan(seq,100)" in text
+    assert "TakeOrderedAndProject" in text
+
+
+def test_carrier_counts_combine_before_the_shuffle(spark, sf):
+    text = plan_text(flights.flight_delays_by_carrier(spark, sf))
+    assert "partial_count" in text
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
