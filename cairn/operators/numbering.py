@@ -176,3 +176,29 @@ def number_segments(
         .join(F.broadcast(offsets), "_pid")
         .select(*df.columns, (F.col("_offset") + F.col("_within")).alias("_segment"))
     )
+
+
+def max_before(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    value: Column,
+    num_ranges: int | None = None,
+) -> DataFrame:
+    """Add ``_max_before``: the largest ``value`` over all earlier rows in the
+    total order (NULL for the first row).
+
+    Inside a range it is a running maximum over that range only; earlier
+    ranges contribute the running maximum of one summary row per range, which
+    is broadcast.  With ``value`` a struct led by a key that also leads the
+    order, the result's key tells whether any earlier row had the same key.
+    """
+    rows = ranged_rows(df, order, num_ranges).withColumn("_v", value)
+    w = Window.partitionBy("_pid").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
+    inside = rows.withColumn("_inside", F.max("_v").over(w))
+    per_range = rows.groupBy("_pid").agg(F.max("_v").alias("_range_max"))
+    earlier = per_range.select(
+        F.col("_pid").alias("_b_pid"),
+        F.max("_range_max").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    joined = inside.join(F.broadcast(earlier), inside["_pid"] == earlier["_b_pid"], "left")
+    return joined.select(*df.columns, F.greatest("_inside", "_before").alias("_max_before"))

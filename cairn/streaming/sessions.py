@@ -6,28 +6,51 @@ session.  Events may arrive late by any amount and none is dropped, so a late
 event can extend or merge sessions already published.
 
 The stream drops redelivered events by ``hit_id`` (seen ids kept in the state
-store) and hands each micro-batch of new events to a batch step that
-
-1. appends them to an event store (``<base>/events/batch_id=N``), and
-2. re-sessionises, from the store, only the clients that got new events, and
-   publishes their complete session lists as ``<base>/sessions/batch_id=N``.
-
-A client's current sessions are those of the latest batch that published it.
-A session whose end is more than ``gap`` before the newest event time seen is
-marked closed: no event in order can extend it any more.  Replaying a batch
-after a failure rewrites the same folders, and the checkpoint keeps the
-source position, so restarts neither lose nor double-count events.
+store) and hands each micro-batch N of new events to a batch step that
+
+1. appends them to an event store (``<base>/events/batch_id=N``), sorted by
+   event time, and notes the batch's time span;
+2. re-sessionises, for each client with new events, only the stretch of its
+   history around them: the span of its new events widened by twice the gap,
+   widened again (fourfold) for any client whose changed sessions come within
+   a gap of the stretch's edge, until every changed session is whole.  The
+   stretches' time range is pushed into the Parquet scan, where row-group
+   statistics skip the rest of the store, so the data a batch reads follows
+   its new events, not the size of the store;
+3. publishes the changed sessions (those holding a new event) as
+   ``<base>/sessions/batch_id=N``.
+
+Adding events only ever extends or merges sessions, so a session published
+later that overlaps an earlier one contains it.  The current sessions are the
+published ones that no later publication covers, found in one pass over the
+publications in (client, start) order that spreads a very active client over
+many tasks.  A session is closed once the newest event time seen is more than
+the gap past its end: no event in time order can extend it any more (an event
+arriving later with an old time still can, and the session is then
+republished).  Replaying a batch after a failure rewrites the same folders,
+and the checkpoint keeps the source position, so restarts neither lose nor
+double-count events.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators.joins import BROADCAST_ROW_LIMIT
+from cairn.operators.numbering import max_before
 from cairn.operators.sessions import inactivity_sessions
 from cairn.streaming.common import file_stream, use_disk_backed_state
 
 SESSION_COLUMNS = ["client_id", "session_start", "session_end", "events", "posts"]
+# A client's stretch of history starts as its new events' span plus this many
+# gaps on each side, and grows by the factor below while a changed session
+# reaches within a gap of its edge.
+_FIRST_MARGIN_GAPS = 2
+_WIDEN = 4
+_MICROS = 1_000_000
 
 
 def sessionize(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -40,25 +63,86 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     )
 
 
+def _rewrite(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing what a failed attempt of the same
+    batch left there) and read it back, so later steps see fixed rows."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def publish_batch(new: DataFrame, batch_id: int, base: str, gap_seconds: int) -> None:
+    """Store micro-batch ``batch_id`` of new events and publish the sessions
+    it changed (steps 1-3 of the module text)."""
+    spark = new.sparkSession
+    gap = gap_seconds * _MICROS
+    batch_dir, work = f"{base}/events/batch_id={batch_id}", f"{base}/work/batch_id={batch_id}"
+    # Sorted by time, so each row group of the batch's files covers a narrow
+    # span and a time filter on the store skips the rest by its statistics.
+    new.sortWithinPartitions("ts").write.mode("overwrite").parquet(batch_dir)
+    fresh = spark.read.parquet(batch_dir)
+    if fresh.isEmpty():
+        return
+    fresh.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).write.mode("overwrite").parquet(
+        f"{base}/marks/batch_id={batch_id}"
+    )
+    marks = spark.read.parquet(f"{base}/marks").filter(F.col("batch_id") <= batch_id)
+    first, last = marks.agg(F.unix_micros(F.min("first_ts")), F.unix_micros(F.max("last_ts"))).first()
+
+    todo = _rewrite(
+        fresh.groupBy("client_id").agg(
+            F.unix_micros(F.min("ts")).alias("_lo"),
+            F.unix_micros(F.max("ts")).alias("_hi"),
+            F.lit(_FIRST_MARGIN_GAPS * gap + _MICROS).alias("_margin"),
+        ),
+        f"{work}/round=0/todo",
+    )
+    finished = []
+    for round_no in itertools.count():
+        windows = todo.select(
+            "client_id", (F.col("_lo") - F.col("_margin")).alias("_wlo"), (F.col("_hi") + F.col("_margin")).alias("_whi")
+        )
+        lo, hi = windows.agg(F.min("_wlo"), F.max("_whi")).first()
+        stored = spark.read.parquet(f"{base}/events").filter(
+            (F.col("batch_id") <= batch_id)
+            & F.col("ts").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))
+        )
+        side = F.broadcast(windows) if todo.count() <= BROADCAST_ROW_LIMIT else windows
+        stretch = stored.join(side, "client_id").filter(F.unix_micros("ts").between(F.col("_wlo"), F.col("_whi")))
+        marked = stretch.withColumn("_new_hit", F.when(F.col("batch_id") == batch_id, F.col("hit_id")))
+        changed = inactivity_sessions(
+            marked, "client_id", "ts", "hit_id", gap_seconds, [("seq", "posts"), ("_new_hit", "_new")]
+        ).filter(F.col("_new") > 0)
+        whole = ((F.unix_micros("session_start") - F.col("_wlo") > gap) | (F.col("_wlo") <= first)) & (
+            (F.col("_whi") - F.unix_micros("session_end") > gap) | (F.col("_whi") >= last)
+        )
+        judged = changed.join(windows, "client_id").withColumn("_whole", whole)
+        verdict = judged.groupBy(F.col("client_id").alias("_c")).agg(F.bool_and("_whole").alias("_client_whole"))
+        judged = _rewrite(
+            judged.join(verdict, F.col("client_id") == F.col("_c")).select(*SESSION_COLUMNS, "_client_whole"),
+            f"{work}/round={round_no}/sessions",
+        )
+        finished.append(judged.filter(F.col("_client_whole")).select(*SESSION_COLUMNS))
+        redo = judged.filter(~F.col("_client_whole")).select("client_id").distinct()
+        if redo.isEmpty():
+            break
+        todo = _rewrite(
+            todo.join(redo, "client_id", "left_semi").withColumn("_margin", F.col("_margin") * _WIDEN),
+            f"{work}/round={round_no + 1}/todo",
+        )
+    published = finished[0]
+    for part in finished[1:]:
+        published = published.unionByName(part)
+    published.write.mode("overwrite").parquet(f"{base}/sessions/batch_id={batch_id}")
+
+
 def start_sessions(
     hits: DataFrame, base_path: str, checkpoint_path: str, gap_seconds: int = 1800, available_now: bool = True
 ):
     """Start the sessions stream over ``hits`` (see the module text)."""
-    spark = hits.sparkSession
-    use_disk_backed_state(spark)
-    store, published = f"{base_path}/events", f"{base_path}/sessions"
+    use_disk_backed_state(hits.sparkSession)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select("hit_id", "seq", "client_id", "ts")
-        new.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-        everything = spark.read.parquet(store).filter(F.col("batch_id") <= batch_id)
-        touched = new.select("client_id").distinct()
-        history = everything.join(touched, "client_id", "left_semi").drop("batch_id")
-        newest = everything.agg(F.max("ts").alias("m")).scalar()
-        sessions = sessionize(history, gap_seconds).withColumn(
-            "closed", F.col("session_end") < newest - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_seconds))
-        )
-        sessions.write.mode("overwrite").parquet(f"{published}/batch_id={batch_id}")
+        publish_batch(batch.select("hit_id", "seq", "client_id", "ts"), batch_id, base_path, gap_seconds)
 
     writer = (
         hits.dropDuplicates(["hit_id"])
@@ -70,12 +154,31 @@ def start_sessions(
 
 
 def current_sessions(spark: SparkSession, base_path: str) -> DataFrame:
-    """Each client's sessions from the latest batch that published them."""
+    """The sessions as they stand: every published session that no later
+    publication covers.  In (client, start, end descending, batch descending)
+    order a session is current exactly when no earlier row of its client
+    reaches its start."""
     published = spark.read.parquet(f"{base_path}/sessions")
-    latest = published.groupBy(F.col("client_id").alias("_c")).agg(F.max("batch_id").alias("_b"))
-    return published.join(
-        latest, (F.col("client_id") == F.col("_c")) & (F.col("batch_id") == F.col("_b")), "left_semi"
-    ).select(*SESSION_COLUMNS)
+    order = [
+        F.col("client_id").asc_nulls_last(),
+        F.col("session_start").asc_nulls_last(),
+        F.col("session_end").desc_nulls_last(),
+        F.col("batch_id").desc(),
+    ]
+    flagged = max_before(published, order, F.struct("client_id", "session_end"))
+    prev = F.col("_max_before")
+    current = flagged.filter(
+        prev.isNull() | ~prev["client_id"].eqNullSafe(F.col("client_id")) | (prev["session_end"] < F.col("session_start"))
+    )
+    return current.select(*SESSION_COLUMNS)
+
+
+def closed_sessions(spark: SparkSession, base_path: str, gap_seconds: int = 1800) -> DataFrame:
+    """Current sessions that no event in time order can extend any more: they
+    ended more than the gap before the newest event time seen."""
+    newest = spark.read.parquet(f"{base_path}/marks").agg(F.max("last_ts")).scalar()
+    limit = newest - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_seconds))
+    return current_sessions(spark, base_path).filter(F.col("session_end") < limit)
 
 
 def board_hit_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:

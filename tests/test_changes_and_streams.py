@@ -97,3 +97,53 @@ def test_streams_survive_restart(spark, data_root):
         q2.awaitTermination()
     assert_matches_sql(running.current_totals(spark, f"{root}/totals"), running.BOARD_RUNNING_VIEWS_SQL, data)
     assert_matches_sql(sessions.current_sessions(spark, f"{root}/sessions"), sessions.BOARD_HIT_SESSIONS_SQL, data)
+
+
+def _publish_parts(staging, source):
+    """Link every part file of the staged tables into ``source``, named so
+    that they sort in staging order."""
+    os.makedirs(source, exist_ok=True)
+    for name in sorted(os.listdir(staging)):
+        for f in sorted(os.listdir(os.path.join(staging, name))):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(staging, name, f), os.path.join(source, f"{name}-{f}"))
+
+
+def test_sessions_over_many_small_batches(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="cairn-stream-")
+    staging, source = os.path.join(root, "staging"), os.path.join(root, "source")
+    schema = _split_hits(spark, data, staging, 6)
+    _publish_parts(staging, source)
+    hits = file_stream(spark, source, schema, files_per_batch=1)
+    sessions.start_sessions(hits, f"{root}/s", f"{root}/ck").awaitTermination()
+    assert spark.read.parquet(f"{root}/s/sessions").select("batch_id").distinct().count() == 6
+    assert_matches_sql(sessions.current_sessions(spark, f"{root}/s"), sessions.BOARD_HIT_SESSIONS_SQL, data)
+
+
+def test_late_events_widen_and_merge_sessions(spark):
+    import datetime as dt
+
+    # Made-up hits: client "a" is busy every 20 minutes for three days (one
+    # long session); client "b" has two sessions 50 minutes apart.  The second
+    # file brings late events: one inside a's session, one bridging b's two.
+    base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    first = [(i, 1, "a", base + dt.timedelta(minutes=20 * i)) for i in range(216)]
+    first += [(1000, 2, "b", base), (1001, 3, "b", base + dt.timedelta(minutes=50))]
+    second = [(2000, 4, "a", base + dt.timedelta(minutes=20 * 100 + 7)), (2001, 5, "b", base + dt.timedelta(minutes=25))]
+    schema = "hit_id long, seq long, client_id string, ts timestamp"
+    root = tempfile.mkdtemp(prefix="cairn-stream-")
+    staging, source = os.path.join(root, "staging"), os.path.join(root, "source")
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(staging, f"hits_{i}.parquet"))
+    _publish_parts(staging, source)
+    hits = file_stream(spark, source, spark.createDataFrame([], schema).schema, files_per_batch=1)
+    sessions.start_sessions(hits, f"{root}/s", f"{root}/ck").awaitTermination()
+    got = sorted(
+        (r["client_id"], r["events"], r["posts"]) for r in sessions.current_sessions(spark, f"{root}/s").collect()
+    )
+    assert got == [("a", 217, 2), ("b", 3, 3)]
+    rounds = spark.read.parquet(f"{root}/s/work/batch_id=1").select("round").distinct().count()
+    assert rounds > 2  # the late event's stretch had to grow to reach the ends of a's session
+    closed = sessions.closed_sessions(spark, f"{root}/s").collect()
+    assert [r["client_id"] for r in closed] == ["b"]
