@@ -31,11 +31,15 @@ def inactivity_sessions(
     event_id: str,
     gap_seconds: int,
     distinct_counts: Sequence[tuple[str, str]] = (),
+    extra_aggs: Sequence[Column] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per session: ``key``, ``session_start``, ``session_end`` (first
     and last event time), ``events`` (distinct event ids, so a redelivered
     event counts once) and, for each ``(column, name)`` in ``distinct_counts``,
-    the number of distinct non-NULL values of ``column`` as ``name``."""
+    the number of distinct non-NULL values of ``column`` as ``name``.
+    ``extra_aggs`` are further aggregates over the session's events, reading
+    the columns named in ``carry``."""
     if gap_seconds < 0:
         raise ValueError("gap_seconds must not be negative")
     gap_micros = F.lit(gap_seconds * 1_000_000)
@@ -47,11 +51,12 @@ def inactivity_sessions(
         return ~(same_key & (both_untimed | F.coalesce(within_gap, F.lit(False))))
 
     order = [F.col(key).asc_nulls_last(), F.col(ts).asc_nulls_last(), F.col(event_id).asc_nulls_last()]
-    columns = [key, ts, event_id, *[c for c, _ in distinct_counts]]
+    columns = [key, ts, event_id, *[c for c, _ in distinct_counts], *carry]
     numbered = number_segments(events.select(*dict.fromkeys(columns)), order, [key, ts], opens)
     return numbered.groupBy(key, "_segment").agg(
         F.min(ts).alias("session_start"),
         F.max(ts).alias("session_end"),
         F.count_distinct(event_id).alias("events"),
         *[F.count_distinct(c).alias(name) for c, name in distinct_counts],
+        *extra_aggs,
     ).drop("_segment")

@@ -108,10 +108,16 @@ def publish_batch(new: DataFrame, batch_id: int, base: str, gap_seconds: int) ->
         )
         side = F.broadcast(windows) if todo.count() <= BROADCAST_ROW_LIMIT else windows
         stretch = stored.join(side, "client_id").filter(F.unix_micros("ts").between(F.col("_wlo"), F.col("_whi")))
-        marked = stretch.withColumn("_new_hit", F.when(F.col("batch_id") == batch_id, F.col("hit_id")))
         changed = inactivity_sessions(
-            marked, "client_id", "ts", "hit_id", gap_seconds, [("seq", "posts"), ("_new_hit", "_new")]
-        ).filter(F.col("_new") > 0)
+            stretch,
+            "client_id",
+            "ts",
+            "hit_id",
+            gap_seconds,
+            [("seq", "posts")],
+            extra_aggs=[F.max(F.col("batch_id") == F.lit(batch_id)).alias("_new")],
+            carry=["batch_id"],
+        ).filter(F.col("_new"))
         whole = ((F.unix_micros("session_start") - F.col("_wlo") > gap) | (F.col("_wlo") <= first)) & (
             (F.col("_whi") - F.unix_micros("session_end") > gap) | (F.col("_whi") >= last)
         )
