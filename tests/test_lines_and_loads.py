@@ -42,6 +42,19 @@ def test_euc_kr_decoding_drops_single_bytes(spark):
     assert got == ["가나,,x", "a,b"]
 
 
+def test_euc_kr_hangul_filler_is_one_character(spark):
+    # Made-up bytes: the Hangul filler alone, before ASCII, in an 8-byte run of
+    # jamo codes, and before a cut character.
+    lines = binary_line_table(
+        spark,
+        {"c.csv": [b"\xa4\xd4", b"\xa4\xd4x,y", b"\xa4\xd4\xa4\xb1\xa4\xbf\xa4\xd4", b"\xa4\xd4\xb0,z"]},
+    )
+    got = [r["text"] for r in cases.decoded_case_lines(lines).orderBy("line_id").collect()]
+    assert got == ["\u3164", "\u3164x,y", "\u3164\u3141\u314f\u3164", "\u3164,z"]
+    # Valid lines decode and encode back to the same bytes.
+    assert got[2].encode("euc_kr") == b"\xa4\xd4\xa4\xb1\xa4\xbf\xa4\xd4"
+
+
 def _brute_force_cases(rows):
     months, areas = collections.Counter(), collections.Counter()
     for line_no, raw in rows:
