@@ -8,7 +8,7 @@ file header is simply ``line_no = 1``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # An integer as the jobs accept it: an optional minus sign, then ASCII digits.
@@ -99,8 +99,8 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     Lines keep their order inside a file: a file split into several blocks is
     read block by block, and ``monotonically_increasing_id`` grows within each
     block, so (block start, id) orders the lines.  ``line_no`` is then the
-    position within the file.  ``line_id`` is made unique from the file and line
-    number.  The lines are checkpointed first, so the numbering and the ids refer
+    position within the file, and ``line_id`` the position in (file, line) order
+    over all files, so ids are unique and dense.  The lines are checkpointed first, so the numbering and the ids refer
     to one fixed reading of the files.
     """
     from cairn.operators.numbering import number_rows
@@ -114,16 +114,9 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     )
     raw = reliable_checkpoint(raw)
     numbered = number_rows(raw, ["file_name", "_block", "_pos"], group_cols=["file_name"])
-    files = numbered.select("file_name").distinct()
-    file_ids = files.withColumn(
-        "_file_id", F.row_number().over(Window.orderBy("file_name"))
-    )
-    return (
-        numbered.join(F.broadcast(file_ids), "file_name")
-        .select(
-            (F.col("_file_id") * F.lit(1 << 32) + F.col("_group_rn")).alias("line_id"),
-            "file_name",
-            F.col("_group_rn").alias("line_no"),
-            "line",
-        )
+    return numbered.select(
+        F.col("_rn").alias("line_id"),
+        "file_name",
+        F.col("_group_rn").alias("line_no"),
+        "line",
     )

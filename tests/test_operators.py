@@ -159,7 +159,9 @@ def test_read_line_files(spark, tmp_path):
     got = sorted((r["file_name"], r["line_no"], r["line"]) for r in rows)
     assert got == [("a.txt", 1, "head a"), ("a.txt", 2, "x1"), ("a.txt", 3, ""), ("a.txt", 4, "x3"),
                    ("b.txt", 1, "head b"), ("b.txt", 2, "y1")]
-    assert len({r["line_id"] for r in rows}) == len(rows)
+    by_id = [(r["file_name"], r["line_no"]) for r in sorted(rows, key=lambda r: r["line_id"])]
+    assert sorted(r["line_id"] for r in rows) == list(range(1, len(rows) + 1))
+    assert by_id == sorted(by_id)
 
 
 def test_sessions_of_a_hot_client_span_ranges(spark):
