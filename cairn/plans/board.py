@@ -26,11 +26,30 @@ def board_check_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.width_violations(_board(spark, data_dir), "seq", BOARD_WIDTHS)
 
 
+# Deepest position a page is cut from with a top-k plan, where every task keeps
+# that many rows.  Deeper pages number the whole order over range partitions
+# instead, which needs no task to hold more than its own range.
+TOP_K_DEPTH_LIMIT = 100_000
+
+
 def _ranked(top: DataFrame, order: list[Column], name: str, start: int) -> DataFrame:
     """Number the rows of a small, already limited result (top-k or one page)."""
     return top.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("long"))
 
 
+def _cut(df: DataFrame, order: list[Column], start: int, size: int, name: str, base: int) -> DataFrame:
+    """The rows at 0-based positions ``start`` .. ``start + size - 1`` of
+    ``order``, with ``name`` = position + ``base``."""
+    if start + size <= TOP_K_DEPTH_LIMIT:
+        return _ranked(df.orderBy(*order).offset(start).limit(size), order, name, start + base)
+    numbered = number_rows(df, order)
+    return (
+        numbered.filter(F.col("_rn").between(start + 1, start + size))
+        .withColumn(name, (F.col("_rn") - 1 + base).cast("long"))
+        .drop("_rn")
+    )
+
+
 def board_latest_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k most recent posts (logtime descending, NULL first; then seq
     descending).  Planned as a top-k: each task keeps k rows."""
@@ -41,9 +60,11 @@ def board_latest_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 def board_slice_offset(spark: SparkSession, data_dir: str, offset: int = 10, n: int = 5) -> DataFrame:
     """Posts at 0-based positions offset..offset+n-1 in posting order."""
+    if offset < 0 or n < 0:
+        raise ValueError("offset and n must not be negative")
     order = [F.col("logtime").asc_nulls_last(), F.col("seq").asc()]
-    page = _board(spark, data_dir).select("seq", "subject", "logtime").orderBy(*order).offset(offset).limit(n)
-    return _ranked(page, order, "pos", offset).select("pos", "seq", "subject", "logtime")
+    posts = _board(spark, data_dir).select("seq", "subject", "logtime")
+    return _cut(posts, order, offset, n, "pos", 0).select("pos", "seq", "subject", "logtime")
 
 
 def board_page(spark: SparkSession, data_dir: str, page: int = 1, size: int = 10) -> DataFrame:
@@ -53,8 +74,7 @@ def board_page(spark: SparkSession, data_dir: str, page: int = 1, size: int = 10
         raise ValueError("page and size must be at least 1")
     order = [F.col("seq").desc()]
     start = (page - 1) * size
-    rows = _board(spark, data_dir).orderBy(*order).offset(start).limit(size)
-    return _ranked(rows, order, "rn", start + 1).select(
+    return _cut(_board(spark, data_dir), order, start, size, "rn", 1).select(
         "rn", "seq", "id", "name", "subject", "content", "hit",
         F.date_format("logtime", "yyyy.MM.dd").alias("logtime_text"),
     )

@@ -269,3 +269,22 @@ def test_keyset_page_follows_numbered_pages(spark, data_root):
             last = by_key[-1][0]
         smallest = board._board(spark, data).agg({"seq": "min"}).collect()[0][0]
         assert board.board_page_after(spark, data, smallest, size=7).count() == 0
+
+
+def test_deep_pages_match_top_k_pages(spark, data_root, monkeypatch):
+    from cairn.plans import board
+
+    data = f"{data_root}/sf0.001"
+    shallow = [
+        sorted(tuple(r) for r in board.board_page(spark, data, page=4, size=9).collect()),
+        sorted(tuple(r) for r in board.board_slice_offset(spark, data, offset=17, n=6).collect()),
+        board.board_page(spark, data, page=10_000, size=9).count(),
+    ]
+    monkeypatch.setattr(board, "TOP_K_DEPTH_LIMIT", 0)
+    deep = [
+        sorted(tuple(r) for r in board.board_page(spark, data, page=4, size=9).collect()),
+        sorted(tuple(r) for r in board.board_slice_offset(spark, data, offset=17, n=6).collect()),
+        board.board_page(spark, data, page=10_000, size=9).count(),
+    ]
+    assert deep == shallow
+    assert len(shallow[0]) == 9 and len(shallow[1]) == 6 and shallow[2] == 0
