@@ -39,7 +39,7 @@ def lineitem_key_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect): the correlated form of the tuning exercise
+# Reference SQL (DuckDB dialect): the correlated-count form of the repeated-key query
 # and the window form of the key frequency.
 LINEITEM_REPEATED_KEYS_SQL = """
 SELECT * FROM lineitem a WHERE 2 < (SELECT count(*) FROM lineitem b WHERE b.l_orderkey = a.l_orderkey)
