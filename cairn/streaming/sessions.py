@@ -104,10 +104,12 @@ def publish_batch(new: DataFrame, batch_id: int, base: str, gap_seconds: int) ->
         lo, hi = windows.agg(F.min("_wlo"), F.max("_whi")).first()
         stored = spark.read.parquet(f"{base}/events").filter(
             (F.col("batch_id") <= batch_id)
-            & F.col("ts").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))
+            & (F.col("ts").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))) | F.col("ts").isNull())
         )
         side = F.broadcast(windows) if todo.count() <= BROADCAST_ROW_LIMIT else windows
-        stretch = stored.join(side, "client_id").filter(F.unix_micros("ts").between(F.col("_wlo"), F.col("_whi")))
+        stretch = stored.join(side, "client_id").filter(
+            F.unix_micros("ts").between(F.col("_wlo"), F.col("_whi")) | F.col("ts").isNull()
+        )
         changed = inactivity_sessions(
             stretch,
             "client_id",
@@ -121,7 +123,10 @@ def publish_batch(new: DataFrame, batch_id: int, base: str, gap_seconds: int) ->
         whole = ((F.unix_micros("session_start") - F.col("_wlo") > gap) | (F.col("_wlo") <= first)) & (
             (F.col("_whi") - F.unix_micros("session_end") > gap) | (F.col("_whi") >= last)
         )
-        judged = changed.join(windows, "client_id").withColumn("_whole", whole)
+        # A client's untimed events form one session of their own, whole as read.
+        judged = changed.join(windows, "client_id").withColumn(
+            "_whole", F.coalesce(whole, F.col("session_start").isNull())
+        )
         verdict = judged.groupBy(F.col("client_id").alias("_c")).agg(F.bool_and("_whole").alias("_client_whole"))
         judged = _rewrite(
             judged.join(verdict, F.col("client_id") == F.col("_c")).select(*SESSION_COLUMNS, "_client_whole"),
