@@ -33,13 +33,16 @@ def inactivity_sessions(
     distinct_counts: Sequence[tuple[str, str]] = (),
     extra_aggs: Sequence[Column] = (),
     carry: Sequence[str] = (),
+    unique_ids: bool = False,
 ) -> DataFrame:
     """One row per session: ``key``, ``session_start``, ``session_end`` (first
     and last event time), ``events`` (distinct event ids, so a redelivered
     event counts once) and, for each ``(column, name)`` in ``distinct_counts``,
     the number of distinct non-NULL values of ``column`` as ``name``.
     ``extra_aggs`` are further aggregates over the session's events, reading
-    the columns named in ``carry``."""
+    the columns named in ``carry``.  With ``unique_ids`` the caller promises
+    that no event id repeats, and events are counted without a distinct
+    aggregate."""
     if gap_seconds < 0:
         raise ValueError("gap_seconds must not be negative")
     gap_micros = F.lit(gap_seconds * 1_000_000)
@@ -56,7 +59,7 @@ def inactivity_sessions(
     return numbered.groupBy(key, "_segment").agg(
         F.min(ts).alias("session_start"),
         F.max(ts).alias("session_end"),
-        F.count_distinct(event_id).alias("events"),
+        (F.count(event_id) if unique_ids else F.count_distinct(event_id)).alias("events"),
         *[F.count_distinct(c).alias(name) for c, name in distinct_counts],
         *extra_aggs,
     ).drop("_segment")

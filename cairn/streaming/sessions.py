@@ -119,6 +119,7 @@ def publish_batch(new: DataFrame, batch_id: int, base: str, gap_seconds: int) ->
             [("seq", "posts")],
             extra_aggs=[F.max(F.col("batch_id") == F.lit(batch_id)).alias("_new")],
             carry=["batch_id"],
+            unique_ids=True,
         ).filter(F.col("_new"))
         whole = ((F.unix_micros("session_start") - F.col("_wlo") > gap) | (F.col("_wlo") <= first)) & (
             (F.col("_whi") - F.unix_micros("session_end") > gap) | (F.col("_whi") >= last)
