@@ -193,16 +193,28 @@ def closed_sessions(spark: SparkSession, base_path: str, gap_seconds: int = 1800
     return current_sessions(spark, base_path).filter(F.col("session_end") < limit)
 
 
-def board_hit_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
-    """Run the sessions stream over the hit files until it has read them all."""
+def _run_over_hits(spark: SparkSession, data_dir: str, gap_seconds: int) -> str:
+    """Run the sessions stream over the hit files until it has read them all;
+    returns the folder it published to."""
     from cairn.session import read_table, work_dir
 
     base = work_dir(spark, "hit_sessions")
     schema = read_table(spark, data_dir, "board_hits").schema
     hits = file_stream(spark, data_dir, schema, name_glob="board_hits.parquet")
-    query = start_sessions(hits, base, f"{base}/checkpoint", gap_seconds)
-    query.awaitTermination()
-    return current_sessions(spark, base)
+    start_sessions(hits, base, f"{base}/checkpoint", gap_seconds).awaitTermination()
+    return base
+
+
+def board_hit_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Every client's sessions after the stream has read all hit files."""
+    return current_sessions(spark, _run_over_hits(spark, data_dir, gap_seconds))
+
+
+def board_hit_sessions_closed(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """The sessions no event in time order can extend any more once the stream
+    has read all hit files: those that ended more than the gap before the
+    newest event time."""
+    return closed_sessions(spark, _run_over_hits(spark, data_dir, gap_seconds), gap_seconds)
 
 
 BOARD_HIT_SESSIONS_SQL = """
@@ -215,3 +227,8 @@ SELECT client_id, min(ts) AS session_start, max(ts) AS session_end, count(DISTIN
        count(DISTINCT seq) AS posts
 FROM s GROUP BY client_id, sid
 """
+
+BOARD_HIT_SESSIONS_CLOSED_SQL = (
+    "WITH sessions AS (" + BOARD_HIT_SESSIONS_SQL + ") "
+    "SELECT * FROM sessions WHERE session_end < (SELECT max(ts) FROM board_hits) - INTERVAL 1800 SECOND"
+)
