@@ -288,3 +288,25 @@ def test_deep_pages_match_top_k_pages(spark, data_root, monkeypatch):
     ]
     assert deep == shallow
     assert len(shallow[0]) == 9 and len(shallow[1]) == 6 and shallow[2] == 0
+
+
+def test_max_before_matches_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from cairn.operators.numbering import max_before
+
+    # Made-up rows: key "h" holds most of them; values jump around, some NULL.
+    rows = [("h" if i % 10 else f"k{i % 7}", i, None if i % 13 == 0 else (i * 37) % 101) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    got = {
+        (r["k"], r["t"]): (r["_max_before"]["k"], r["_max_before"]["v"]) if r["_max_before"] else None
+        for r in max_before(df, ["k", "t"], F.struct("k", "v"), num_ranges=9).collect()
+    }
+    want, best = {}, None
+    for k, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        want[(k, t)] = best
+        cur = (k, v)
+        # Struct order: by key, then value, NULL value lowest.
+        if best is None or (cur[0], -1 if cur[1] is None else cur[1]) > (best[0], -1 if best[1] is None else best[1]):
+            best = cur
+    assert got == want
