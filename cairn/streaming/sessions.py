@@ -169,7 +169,8 @@ def current_sessions(spark: SparkSession, base_path: str) -> DataFrame:
     """The sessions as they stand: every published session that no later
     publication covers.  In (client, start, end descending, batch descending)
     order a session is current exactly when no earlier row of its client
-    reaches its start."""
+    reaches its start.  A client's untimed session sorts after its timed ones
+    and is current when it is the client's first untimed row (the latest)."""
     published = spark.read.parquet(f"{base_path}/sessions")
     order = [
         F.col("client_id").asc_nulls_last(),
@@ -177,11 +178,15 @@ def current_sessions(spark: SparkSession, base_path: str) -> DataFrame:
         F.col("session_end").desc_nulls_last(),
         F.col("batch_id").desc(),
     ]
-    flagged = max_before(published, order, F.struct("client_id", "session_end"))
+    start = F.col("session_start")
+    reach = F.struct(
+        F.col("client_id").alias("c"), start.isNull().alias("untimed"), F.col("session_end").alias("end")
+    )
     prev = F.col("_max_before")
-    current = flagged.filter(
-        prev.isNull() | ~prev["client_id"].eqNullSafe(F.col("client_id")) | (prev["session_end"] < F.col("session_start"))
+    covered = prev["c"].eqNullSafe(F.col("client_id")) & F.when(start.isNull(), prev["untimed"]).otherwise(
+        prev["end"] >= start
     )
+    current = max_before(published, order, reach).filter(prev.isNull() | ~covered)
     return current.select(*SESSION_COLUMNS)
 
 

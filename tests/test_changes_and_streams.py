@@ -125,13 +125,15 @@ def test_late_events_widen_and_merge_sessions(spark):
     import datetime as dt
 
     # Made-up hits: client "a" is busy every 20 minutes for three days (one
-    # long session); client "b" has two sessions 50 minutes apart.  The second
-    # file brings late events: one inside a's session, one bridging b's two.
+    # long session) and has an event without a time; client "b" has two
+    # sessions 50 minutes apart.  The second file brings late events: one
+    # inside a's session, one bridging b's two, and more untimed events.
     base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     first = [(i, 1, "a", base + dt.timedelta(minutes=20 * i)) for i in range(216)]
     first += [(1000, 2, "b", base), (1001, 3, "b", base + dt.timedelta(minutes=50))]
+    first += [(3000, 7, "a", None)]
     second = [(2000, 4, "a", base + dt.timedelta(minutes=20 * 100 + 7)), (2001, 5, "b", base + dt.timedelta(minutes=25)),
-              (2002, 6, "c", None)]
+              (2002, 6, "c", None), (3001, 8, "a", None)]
     schema = "hit_id long, seq long, client_id string, ts timestamp"
     root = tempfile.mkdtemp(prefix="cairn-stream-")
     staging, source = os.path.join(root, "staging"), os.path.join(root, "source")
@@ -143,7 +145,7 @@ def test_late_events_widen_and_merge_sessions(spark):
     got = sorted(
         (r["client_id"], r["events"], r["posts"]) for r in sessions.current_sessions(spark, f"{root}/s").collect()
     )
-    assert got == [("a", 217, 2), ("b", 3, 3), ("c", 1, 1)]
+    assert got == [("a", 2, 2), ("a", 217, 2), ("b", 3, 3), ("c", 1, 1)]
     rounds = spark.read.parquet(f"{root}/s/work/batch_id=1").select("round").distinct().count()
     assert rounds > 2  # the late event's stretch had to grow to reach the ends of a's session
     closed = sessions.closed_sessions(spark, f"{root}/s").collect()
