@@ -86,7 +86,16 @@ def publish_batch(new: DataFrame, batch_id: int, base: str, gap_seconds: int) ->
         f"{base}/marks/batch_id={batch_id}"
     )
     marks = spark.read.parquet(f"{base}/marks").filter(F.col("batch_id") <= batch_id)
-    first, last = marks.agg(F.unix_micros(F.min("first_ts")), F.unix_micros(F.max("last_ts"))).first()
+    first, last, batches = marks.agg(
+        F.unix_micros(F.min("first_ts")), F.unix_micros(F.max("last_ts")), F.count(F.lit(1))
+    ).first()
+    if batches == 1:
+        # The store holds only this batch: every session is new and whole.
+        whole_history = inactivity_sessions(
+            fresh, "client_id", "ts", "hit_id", gap_seconds, [("seq", "posts")], unique_ids=True
+        )
+        whole_history.select(*SESSION_COLUMNS).write.mode("overwrite").parquet(f"{base}/sessions/batch_id={batch_id}")
+        return
 
     todo = _rewrite(
         fresh.groupBy("client_id").agg(
@@ -172,6 +181,9 @@ def current_sessions(spark: SparkSession, base_path: str) -> DataFrame:
     reaches its start.  A client's untimed session sorts after its timed ones
     and is current when it is the client's first untimed row (the latest)."""
     published = spark.read.parquet(f"{base_path}/sessions")
+    if spark.read.parquet(f"{base_path}/marks").count() == 1:
+        # One batch with events published once: nothing can be covered.
+        return published.select(*SESSION_COLUMNS)
     order = [
         F.col("client_id").asc_nulls_last(),
         F.col("session_start").asc_nulls_last(),
