@@ -97,25 +97,23 @@ def publish_batch(new: DataFrame, batch_id: int, base: str, gap_seconds: int) ->
         whole_history.select(*SESSION_COLUMNS).write.mode("overwrite").parquet(f"{base}/sessions/batch_id={batch_id}")
         return
 
-    todo = _rewrite(
-        fresh.groupBy("client_id").agg(
-            F.unix_micros(F.min("ts")).alias("_lo"),
-            F.unix_micros(F.max("ts")).alias("_hi"),
-            F.lit(_FIRST_MARGIN_GAPS * gap + _MICROS).alias("_margin"),
-        ),
-        f"{work}/round=0/todo",
+    # Derived from the batch as stored, so every round sees the same clients.
+    todo = fresh.groupBy("client_id").agg(
+        F.unix_micros(F.min("ts")).alias("_lo"),
+        F.unix_micros(F.max("ts")).alias("_hi"),
+        F.lit(_FIRST_MARGIN_GAPS * gap + _MICROS).alias("_margin"),
     )
     finished = []
     for round_no in itertools.count():
         windows = todo.select(
             "client_id", (F.col("_lo") - F.col("_margin")).alias("_wlo"), (F.col("_hi") + F.col("_margin")).alias("_whi")
         )
-        lo, hi = windows.agg(F.min("_wlo"), F.max("_whi")).first()
+        lo, hi, clients = windows.agg(F.min("_wlo"), F.max("_whi"), F.count(F.lit(1))).first()
         stored = spark.read.parquet(f"{base}/events").filter(
             (F.col("batch_id") <= batch_id)
             & (F.col("ts").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))) | F.col("ts").isNull())
         )
-        side = F.broadcast(windows) if todo.count() <= BROADCAST_ROW_LIMIT else windows
+        side = F.broadcast(windows) if clients <= BROADCAST_ROW_LIMIT else windows
         stretch = stored.join(side, "client_id").filter(
             F.unix_micros("ts").between(F.col("_wlo"), F.col("_whi")) | F.col("ts").isNull()
         )
