@@ -70,6 +70,23 @@ def _rewrite(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_stretch(spark: SparkSession, base: str, batch_id: int, windows: DataFrame) -> DataFrame:
+    """Stored events (up to ``batch_id``) of each client in ``windows`` with a
+    time inside its window (``_wlo`` .. ``_whi`` in microseconds), plus its
+    untimed events.  The windows' overall time range is a literal filter that
+    reaches the Parquet scan; the table of windows is broadcast when its row
+    count is within the broadcast bound."""
+    lo, hi, clients = windows.agg(F.min("_wlo"), F.max("_whi"), F.count(F.lit(1))).first()
+    stored = spark.read.parquet(f"{base}/events").filter(
+        (F.col("batch_id") <= batch_id)
+        & (F.col("ts").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))) | F.col("ts").isNull())
+    )
+    side = F.broadcast(windows) if clients <= BROADCAST_ROW_LIMIT else windows
+    return stored.join(side, "client_id").filter(
+        F.unix_micros("ts").between(F.col("_wlo"), F.col("_whi")) | F.col("ts").isNull()
+    )
+
+
 def publish_batch(new: DataFrame, batch_id: int, base: str, gap_seconds: int) -> None:
     """Store micro-batch ``batch_id`` of new events and publish the sessions
     it changed (steps 1-3 of the module text)."""
@@ -108,15 +125,7 @@ def publish_batch(new: DataFrame, batch_id: int, base: str, gap_seconds: int) ->
         windows = todo.select(
             "client_id", (F.col("_lo") - F.col("_margin")).alias("_wlo"), (F.col("_hi") + F.col("_margin")).alias("_whi")
         )
-        lo, hi, clients = windows.agg(F.min("_wlo"), F.max("_whi"), F.count(F.lit(1))).first()
-        stored = spark.read.parquet(f"{base}/events").filter(
-            (F.col("batch_id") <= batch_id)
-            & (F.col("ts").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))) | F.col("ts").isNull())
-        )
-        side = F.broadcast(windows) if clients <= BROADCAST_ROW_LIMIT else windows
-        stretch = stored.join(side, "client_id").filter(
-            F.unix_micros("ts").between(F.col("_wlo"), F.col("_whi")) | F.col("ts").isNull()
-        )
+        stretch = read_stretch(spark, base, batch_id, windows)
         changed = inactivity_sessions(
             stretch,
             "client_id",

@@ -59,3 +59,23 @@ def test_carrier_counts_combine_before_the_shuffle(spark, sf):
     text = plan_text(flights.flight_delays_by_carrier(spark, sf))
     assert "partial_count" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_session_stretch_reaches_the_scan(spark, tmp_path):
+    import datetime as dt
+
+    from cairn.streaming import sessions
+
+    # Made-up events in two stored batches.
+    base = str(tmp_path)
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    for b in (0, 1):
+        rows = [(b * 10 + i, 1, "c", t0 + dt.timedelta(hours=b, minutes=i)) for i in range(3)]
+        spark.createDataFrame(rows, "hit_id long, seq long, client_id string, ts timestamp").write.parquet(
+            f"{base}/events/batch_id={b}"
+        )
+    windows = spark.createDataFrame([("c", 1767225600000000, 1767229200000000)], "client_id string, _wlo long, _whi long")
+    text = plan_text(sessions.read_stretch(spark, base, 1, windows))
+    assert "PartitionFilters: [isnotnull(batch_id" in text
+    assert "GreaterThanOrEqual(ts," in text and "LessThanOrEqual(ts," in text
+    assert "BroadcastHashJoin" in text
