@@ -310,3 +310,18 @@ def test_max_before_matches_brute_force(spark):
         if best is None or (cur[0], -1 if cur[1] is None else cur[1]) > (best[0], -1 if best[1] is None else best[1]):
             best = cur
     assert got == want
+
+
+def test_any_rows_take_whole_rows_within_their_multiplicity(spark, data_root):
+    import collections
+
+    from cairn.plans import staff
+
+    for sub in ("odd", "sf0.001"):
+        data = f"{data_root}/{sub}"
+        table = collections.Counter(tuple(r) for r in staff._emp(spark, data).collect())
+        total = sum(table.values())
+        for n in (0, 1, 10, total + 5):
+            got = collections.Counter(tuple(r) for r in staff.emp_any_rows(spark, data, n=n).collect())
+            assert sum(got.values()) == min(n, total)
+            assert all(got[row] <= table[row] for row in got)
