@@ -23,6 +23,8 @@ def _board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def board_check_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Board values longer than their column's width in UTF-8 bytes, one row per
+    post and column."""
     return I.width_violations(_board(spark, data_dir), "seq", BOARD_WIDTHS)
 
 
@@ -119,6 +121,8 @@ def board_page_index(spark: SparkSession, data_dir: str, page: int = 1, size: in
 
 
 def board_text_cleanup(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per post: the subject with markup characters escaped, the content with tags
+    stripped, and a summary of its first ``n`` words."""
     content_text = T.strip_tags(F.col("content"))
     return _board(spark, data_dir).select(
         "seq",

@@ -53,6 +53,8 @@ def emp_above_named_colleague(spark: SparkSession, data_dir: str, name: str = "O
 
 
 def dept_emp_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments and staff matched on deptno, keeping departments without staff
+    and staff without (or with an unknown) department."""
     d, e = _dept(spark, data_dir), _emp(spark, data_dir)
     return d.join(e, d["deptno"] == e["deptno"], "full").select(
         d["deptno"].alias("dept_deptno"), d["dname"], e["empno"], e["ename"], e["deptno"].alias("emp_deptno")
@@ -126,16 +128,19 @@ def _jobs(emp: DataFrame, deptno: int) -> DataFrame:
 
 
 def job_set_union(spark: SparkSession, data_dir: str, a: int = 10, b: int = 20) -> DataFrame:
+    """Distinct jobs held in department ``a`` or ``b``."""
     emp = _emp(spark, data_dir)
     return _jobs(emp, a).union(_jobs(emp, b)).distinct()
 
 
 def job_set_union_all(spark: SparkSession, data_dir: str, a: int = 10, b: int = 20) -> DataFrame:
+    """All job entries of departments ``a`` and ``b``, duplicates kept."""
     emp = _emp(spark, data_dir)
     return _jobs(emp, a).unionAll(_jobs(emp, b))
 
 
 def job_set_intersect(spark: SparkSession, data_dir: str, a: int = 10, b: int = 20) -> DataFrame:
+    """Distinct jobs held in both department ``a`` and department ``b``."""
     emp = _emp(spark, data_dir)
     return _jobs(emp, a).intersect(_jobs(emp, b))
 
@@ -158,6 +163,8 @@ def job_set_chained(
 
 
 def dept_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department: staff and commission counts, salary total, exact mean,
+    extremes, distinct jobs, and the sample standard deviation and variance."""
     sal = F.col("sal")
     return _emp(spark, data_dir).groupBy("deptno").agg(
         F.count(F.lit(1)).alias("staff"),

@@ -28,10 +28,12 @@ def repeated_keys(lineitem: DataFrame, n: int = 2) -> DataFrame:
 
 
 def lineitem_repeated_keys(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Line items whose order key occurs more than ``n`` times in the table."""
     return repeated_keys(read_table(spark, data_dir, "lineitem"), n)
 
 
 def lineitem_key_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line item with the number of rows sharing its order key."""
     lineitem = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey")
     joined = lineitem.join(_key_counts(lineitem), F.col("l_orderkey") == F.col("_k"), "left")
     return joined.select(

@@ -37,6 +37,7 @@ def _ts(text: str) -> Column:
 
 
 def member_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member rows missing a required name or password."""
     return I.null_violations(_members(spark, data_dir), "id", ["name", "password"])
 
 
@@ -97,6 +98,8 @@ def register_members(members: DataFrame, requests: DataFrame) -> tuple[DataFrame
 
 
 def member_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge a batch of registration requests (taken, duplicate or accepted), write
+    the statuses and the register with accepted members added, return the statuses."""
     statuses, _new_members = register_members(_members(spark, data_dir), _log(spark, data_dir, "register"))
     written = write_version(statuses, "member_register_status")
     write_version(_new_members, "members_registered")
@@ -128,6 +131,8 @@ def change_passwords(members: DataFrame, requests: DataFrame) -> tuple[DataFrame
 
 
 def member_change_password(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge password-change requests (not found, mismatch or applied), write the
+    updated register and return the statuses."""
     statuses, updated = change_passwords(_members(spark, data_dir), _log(spark, data_dir, "change_password"))
     write_version(updated, "members_passwords")
     return statuses
@@ -181,10 +186,14 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_as_of(spark: SparkSession, data_dir: str, ts: str = "2026-01-01 00:00:00") -> DataFrame:
+    """The member register as it stood at ``ts``, rebuilt from the base table and
+    every logged change up to then."""
     return H.state_at(_events(spark, data_dir), "id", MEMBER_VALUES, _ts(ts))
 
 
 def member_restore_deleted(spark: SparkSession, data_dir: str, t1: str = "2025-06-01 00:00:00") -> DataFrame:
+    """Members now, plus members present at ``t1`` but deleted since, with their
+    values at ``t1`` and ``restored`` set; written as a new version."""
     events = _events(spark, data_dir)
     restored = H.restore_deleted(
         H.state_at(events, "id", MEMBER_VALUES), H.state_at(events, "id", MEMBER_VALUES, _ts(t1)), "id"
@@ -195,6 +204,8 @@ def member_restore_deleted(spark: SparkSession, data_dir: str, t1: str = "2025-0
 def member_snapshot_diff(
     spark: SparkSession, data_dir: str, t1: str = "2025-06-01 00:00:00", t2: str = "2026-01-01 00:00:00"
 ) -> DataFrame:
+    """Members added, removed or changed between ``t1`` and ``t2``, with their
+    values at ``t2``."""
     events = _events(spark, data_dir)
     return H.snapshot_diff(
         H.state_at(events, "id", MEMBER_VALUES, _ts(t1)),

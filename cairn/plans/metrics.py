@@ -25,6 +25,8 @@ def counter_deltas(samples: DataFrame, metric: str, ts: str, reading: str, tie_c
 
 
 def events_counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event type read as a cumulative metric, each sample's change from the
+    previous sample in time order (see :func:`counter_deltas`)."""
     events = read_table(spark, data_dir, "events").select(
         "event_id", F.col("event_type").alias("metric"), "ts", F.col("value").alias("reading"), "user_id", "props"
     )

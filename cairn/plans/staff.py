@@ -128,6 +128,9 @@ def emp_any_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def emp_text_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text derived per staff row: lower-cased name, upper-cased job, name-job tag
+    skipping NULLs, first three letters, name length, 'NAME(empno)' label and the job
+    with 'MAN' replaced by 'PERSON'."""
     ename, job = F.col("ename"), F.col("job")
     return _emp(spark, data_dir).select(
         "empno",
@@ -142,6 +145,9 @@ def emp_text_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emp_null_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-value handling on pay: commission or 0, a has/none flag, salary unless
+    equal to the commission, the first present of commission and salary, and the
+    commission as text or '-'."""
     sal, comm = F.col("sal"), F.col("comm")
     return _emp(spark, data_dir).select(
         "empno",
@@ -168,6 +174,8 @@ def emp_number_math(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emp_pay_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salaries printed with thousands grouping, zero-padded to five digits after
+    rounding, and with a currency sign, plus the currency text read back as a number."""
     sal = F.col("sal")
     currency = N.currency_text(sal)
     return _emp(spark, data_dir).select(
@@ -181,6 +189,8 @@ def emp_pay_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emp_date_math(spark: SparkSession, data_dir: str, now: str = "2027-01-01 00:00:00") -> DataFrame:
+    """Hire dates shifted by 90 days, by a day and a half and by one year five months,
+    and the whole days employed up to ``now``."""
     h = F.col("hiredate")
     now_ts = F.to_timestamp_ntz(F.lit(now), F.lit("yyyy-MM-dd HH:mm:ss"))
     return _emp(spark, data_dir).select(
@@ -194,6 +204,8 @@ def emp_date_math(spark: SparkSession, data_dir: str, now: str = "2027-01-01 00:
 
 
 def emp_hiredate_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hire dates rounded to the nearest year, month and day, and truncated to the
+    month."""
     h = F.col("hiredate")
     return _emp(spark, data_dir).select(
         "empno",
@@ -280,6 +292,8 @@ def emp_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emp_global_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row over all staff: row and commission counts, salary total, exact mean,
+    extremes, first and last hire and the first name in sort order."""
     sal = F.col("sal")
     return _emp(spark, data_dir).agg(
         F.count(F.lit(1)).alias("row_total"),
@@ -295,6 +309,7 @@ def emp_global_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emp_hires_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hires and their salary total per calendar year of the hire date."""
     return (
         _emp(spark, data_dir)
         .groupBy(F.year("hiredate").alias("year"))

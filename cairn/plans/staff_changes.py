@@ -51,6 +51,8 @@ def raise_salary(emp: DataFrame, dept: int) -> tuple[DataFrame, int]:
 
 
 def emp_raise_salary(spark: SparkSession, data_dir: str, dept: int = 30) -> DataFrame:
+    """The staff table after raising department ``dept`` (see :func:`raise_salary`),
+    written as a new version."""
     updated, _matched = raise_salary(_emp(spark, data_dir), dept)
     return write_version(updated, "emp_raised")
 
@@ -71,6 +73,8 @@ def fill_missing_salary(emp: DataFrame) -> DataFrame:
 
 
 def emp_fill_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff table with missing salaries set to their department's mean,
+    written as a new version."""
     return write_version(fill_missing_salary(_emp(spark, data_dir)), "emp_filled")
 
 
@@ -197,6 +201,8 @@ def reshape_staff(emp: DataFrame) -> DataFrame:
 
 
 def emp_reshape_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff table with columns added, renamed, retyped and dropped (see
+    :func:`reshape_staff`), written as a new version."""
     return write_version(reshape_staff(_emp(spark, data_dir)), "emp_reshaped")
 
 
@@ -220,6 +226,7 @@ def emp_check_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emp_check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff numbers that break a primary key: NULL or held by more than one row."""
     return I.primary_key_violations(_emp(spark, data_dir), "empno")
 
 
@@ -273,6 +280,9 @@ def emp_export_import(
     names: Sequence[str] = ("emp", "dept", "salgrade"),
     exclude: str | None = None,
 ) -> DataFrame:
+    """Export the named tables compressed into bounded files (leaving out names
+    matching ``exclude``), import them into a new database, and report per table
+    its row count and whether the imported rows equal the exported ones."""
     tables = {n: read_table(spark, data_dir, n) for n in names}
     target = f"imported_{uuid.uuid4().hex[:12]}"
     return export_import_tables(spark, tables, work_dir(spark, "export"), target, exclude)

@@ -71,6 +71,9 @@ def external_staff_scan(spark: SparkSession, lines_location: str, bad_path: str)
 
 
 def emp_external_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff rows read in place from the load files as a typed table; lines that do not fit
+    (fewer than 8 fields, bad numbers or dates, overlong names or jobs) are skipped and
+    written to a bad-lines folder."""
     return external_staff_scan(
         spark, f"{data_dir.rstrip('/')}/emp_load_lines.parquet", work_dir(spark, "staff_bad_lines")
     )
