@@ -79,3 +79,26 @@ def test_session_stretch_reaches_the_scan(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(batch_id" in text
     assert "GreaterThanOrEqual(ts," in text and "LessThanOrEqual(ts," in text
     assert "BroadcastHashJoin" in text
+
+
+def test_session_stretch_reads_the_same_rows_with_or_without_the_hint(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from cairn.streaming import sessions
+
+    # Made-up events of two clients in one stored batch, one outside the window.
+    base = str(tmp_path)
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, 1, "c" if i % 2 else "d", t0 + dt.timedelta(minutes=10 * i)) for i in range(12)]
+    rows.append((99, 1, "c", None))
+    spark.createDataFrame(rows, "hit_id long, seq long, client_id string, ts timestamp").write.parquet(
+        f"{base}/events/batch_id=0"
+    )
+    start = 1767225600000000
+    windows = spark.createDataFrame(
+        [("c", start, start + 3_600_000_000), ("d", start, start + 1_800_000_000)], "client_id string, _wlo long, _whi long"
+    )
+    hinted = sorted(r["hit_id"] for r in sessions.read_stretch(spark, base, 0, windows).collect())
+    monkeypatch.setattr(sessions, "BROADCAST_ROW_LIMIT", 0)
+    unhinted = sorted(r["hit_id"] for r in sessions.read_stretch(spark, base, 0, windows).collect())
+    assert hinted == unhinted == [0, 1, 2, 3, 5, 99]
