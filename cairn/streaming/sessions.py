@@ -13,7 +13,9 @@ store) and hands each micro-batch N of new events to a batch step that
 2. re-sessionises, for each client with new events, only the stretch of its
    history around them: the span of its new events widened by twice the gap,
    widened again (fourfold) for any client whose changed sessions come within
-   a gap of the stretch's edge, until every changed session is whole.  The
+   a gap of the stretch's edge, until every changed session is whole.  A whole
+   session is a session of all the events, so it is kept as soon as it is
+   found and a wider stretch only has to settle the rest.  The
    stretches' time range is pushed into the Parquet scan, where row-group
    statistics skip the rest of the store, so the data a batch reads follows
    its new events, not the size of the store;
@@ -144,13 +146,21 @@ def publish_batch(new: DataFrame, batch_id: int, base: str, gap_seconds: int) ->
         judged = changed.join(windows, "client_id").withColumn(
             "_whole", F.coalesce(whole, F.col("session_start").isNull())
         )
-        verdict = judged.groupBy(F.col("client_id").alias("_c")).agg(F.bool_and("_whole").alias("_client_whole"))
-        judged = _rewrite(
-            judged.join(verdict, F.col("client_id") == F.col("_c")).select(*SESSION_COLUMNS, "_client_whole"),
-            f"{work}/round={round_no}/sessions",
-        )
-        finished.append(judged.filter(F.col("_client_whole")).select(*SESSION_COLUMNS))
-        redo = judged.filter(~F.col("_client_whole")).select("client_id").distinct()
+        if finished:
+            # A whole session is a session of all the events, so a wider stretch
+            # finds it again unchanged; it was published in an earlier round.
+            done = finished[0].select("client_id", "session_start")
+            for part in finished[1:]:
+                done = done.unionByName(part.select("client_id", "session_start"))
+            done = done.select(F.col("client_id").alias("_c"), F.col("session_start").alias("_s"))
+            judged = judged.join(
+                done,
+                (F.col("client_id") == F.col("_c")) & F.col("session_start").eqNullSafe(F.col("_s")),
+                "left_anti",
+            )
+        judged = _rewrite(judged.select(*SESSION_COLUMNS, "_whole"), f"{work}/round={round_no}/sessions")
+        finished.append(judged.filter(F.col("_whole")).select(*SESSION_COLUMNS))
+        redo = judged.filter(~F.col("_whole")).select("client_id").distinct()
         if redo.isEmpty():
             break
         todo = _rewrite(
