@@ -325,3 +325,25 @@ def test_any_rows_take_whole_rows_within_their_multiplicity(spark, data_root):
             got = collections.Counter(tuple(r) for r in staff.emp_any_rows(spark, data, n=n).collect())
             assert sum(got.values()) == min(n, total)
             assert all(got[row] <= table[row] for row in got)
+
+
+def test_inactivity_session_options(spark):
+    import datetime as _dt
+
+    from pyspark.sql import functions as F
+
+    from cairn.operators.sessions import inactivity_sessions
+
+    # Made-up events with unique ids: two sessions for "u", one for "v".
+    base = _dt.datetime(2024, 1, 1)
+    rows = [(i, "u", base + _dt.timedelta(minutes=m), m % 3) for i, m in enumerate([0, 5, 9, 50, 52])]
+    rows += [(10, "v", base, 7)]
+    df = spark.createDataFrame(rows, "event_id long, user_id string, ts timestamp_ntz, flag long")
+
+    def run(**kw):
+        out = inactivity_sessions(df, "user_id", "ts", "event_id", 600, **kw)
+        return sorted(tuple(r) for r in out.collect())
+
+    assert run() == run(unique_ids=True)
+    with_max = run(extra_aggs=[F.max("flag").alias("top_flag")], carry=["flag"])
+    assert [(r[0], r[3], r[4]) for r in with_max] == [("u", 3, 2), ("u", 2, 2), ("v", 1, 7)]
