@@ -71,7 +71,7 @@ def member_validate(spark: SparkSession, data_dir: str, pattern: str = EMAIL_PAT
 
 
 def register_members(members: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Judge registration requests: 'taken' when a member has the e-mail,
+    """Classify registration requests: 'taken' when a member has the e-mail,
     else 'duplicate' when an earlier request (changed_at, log_id) has it, else
     'accepted'.  Returns (statuses, members with accepted requests added)."""
     taken = members.select(F.col("email").alias("_taken")).filter(F.col("_taken").isNotNull()).distinct()
@@ -80,7 +80,7 @@ def register_members(members: DataFrame, requests: DataFrame) -> tuple[DataFrame
         .groupBy(F.col("email").alias("_e"))
         .agg(F.min(F.struct("changed_at", "log_id")).alias("_first"))
     )
-    judged = (
+    classified = (
         requests.join(taken, F.col("email") == F.col("_taken"), "left")
         .join(first, F.col("email") == F.col("_e"), "left")
         .withColumn(
@@ -90,15 +90,15 @@ def register_members(members: DataFrame, requests: DataFrame) -> tuple[DataFrame
             .otherwise("accepted"),
         )
     )
-    statuses = judged.select("log_id", "member_id", "email", "status")
-    added = judged.filter(F.col("status") == "accepted").select(
+    statuses = classified.select("log_id", "member_id", "email", "status")
+    added = classified.filter(F.col("status") == "accepted").select(
         F.col("member_id").alias("id"), "email", "password", "name", F.col("changed_at").alias("regdate")
     )
     return statuses, members.unionByName(added)
 
 
 def member_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge a batch of registration requests (taken, duplicate or accepted), write
+    """Classify a batch of registration requests (taken, duplicate or accepted), write
     the statuses and the register with accepted members added, return the statuses."""
     statuses, _new_members = register_members(_members(spark, data_dir), _log(spark, data_dir, "register"))
     written = write_version(statuses, "member_register_status")
@@ -107,18 +107,18 @@ def member_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_passwords(members: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Judge password changes against the members before the batch:
+    """Classify password changes against the members before the batch:
     'not_found', 'mismatch' (old password differs, NULL never matching) or
     'applied'.  Each member takes the latest applied request's password."""
     m = members.select(F.col("id").alias("_id"), F.col("password").alias("_pw"))
-    judged = requests.join(m, F.col("member_id") == F.col("_id"), "left").withColumn(
+    classified = requests.join(m, F.col("member_id") == F.col("_id"), "left").withColumn(
         "status",
         F.when(F.col("_id").isNull(), "not_found")
         .when(~F.coalesce(F.col("old_password") == F.col("_pw"), F.lit(False)), "mismatch")
         .otherwise("applied"),
     )
     applied = C.latest_per_key(
-        judged.filter(F.col("status") == "applied").select(
+        classified.filter(F.col("status") == "applied").select(
             F.col("member_id").alias("_mid"), "changed_at", "log_id", F.col("password").alias("_new_pw")
         ),
         ["_mid"],
@@ -127,11 +127,11 @@ def change_passwords(members: DataFrame, requests: DataFrame) -> tuple[DataFrame
     updated = members.join(applied, F.col("id") == F.col("_mid"), "left").withColumn(
         "password", F.coalesce(F.col("_new_pw"), F.col("password"))
     ).select(*members.columns)
-    return judged.select("log_id", "member_id", "status"), updated
+    return classified.select("log_id", "member_id", "status"), updated
 
 
 def member_change_password(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge password-change requests (not found, mismatch or applied), write the
+    """Classify password-change requests (not found, mismatch or applied), write the
     updated register and return the statuses."""
     statuses, updated = change_passwords(_members(spark, data_dir), _log(spark, data_dir, "change_password"))
     write_version(updated, "members_passwords")

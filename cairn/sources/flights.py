@@ -26,7 +26,7 @@ MIN_FIELDS = 19
 # 0-based positions of the fields the jobs read.
 YEAR, MONTH, CARRIER, ARR_DELAY, DEP_DELAY, DISTANCE = 0, 1, 8, 14, 15, 18
 
-# Which field each direction of the delay job judges.
+# Which field each direction of the delay job reads.
 DELAY_FIELD = {"departure": "dep_delay", "arrival": "arr_delay"}
 
 

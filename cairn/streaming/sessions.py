@@ -143,7 +143,7 @@ def publish_batch(new: DataFrame, batch_id: int, base: str, gap_seconds: int) ->
             (F.col("_whi") - F.unix_micros("session_end") > gap) | (F.col("_whi") >= last)
         )
         # A client's untimed events form one session of their own, whole as read.
-        judged = changed.join(windows, "client_id").withColumn(
+        checked = changed.join(windows, "client_id").withColumn(
             "_whole", F.coalesce(whole, F.col("session_start").isNull())
         )
         if finished:
@@ -153,14 +153,14 @@ def publish_batch(new: DataFrame, batch_id: int, base: str, gap_seconds: int) ->
             for part in finished[1:]:
                 done = done.unionByName(part.select("client_id", "session_start"))
             done = done.select(F.col("client_id").alias("_c"), F.col("session_start").alias("_s"))
-            judged = judged.join(
+            checked = checked.join(
                 done,
                 (F.col("client_id") == F.col("_c")) & F.col("session_start").eqNullSafe(F.col("_s")),
                 "left_anti",
             )
-        judged = _rewrite(judged.select(*SESSION_COLUMNS, "_whole"), f"{work}/round={round_no}/sessions")
-        finished.append(judged.filter(F.col("_whole")).select(*SESSION_COLUMNS))
-        redo = judged.filter(~F.col("_whole")).select("client_id").distinct()
+        checked = _rewrite(checked.select(*SESSION_COLUMNS, "_whole"), f"{work}/round={round_no}/sessions")
+        finished.append(checked.filter(F.col("_whole")).select(*SESSION_COLUMNS))
+        redo = checked.filter(~F.col("_whole")).select("client_id").distinct()
         if redo.isEmpty():
             break
         todo = _rewrite(
