@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cairn.plans import board, departments, flights, lineitems, staff, words
+from cairn.plans import activity, board, departments, flights, lineitems, staff, words
 from cairn.plans import cases as case_plans
 from cairn.sources import flights as fl
 from cairn.session import read_table
@@ -26,7 +26,8 @@ def test_flight_scan_prunes_and_pushes(spark, sf):
 @pytest.mark.parametrize(
     "query",
     [staff.emp_sorted, staff.emp_sal_any_all, departments.dept_member_positions, words.char_frequency,
-     lineitems.lineitem_key_frequency, board.board_text_cleanup, departments.emp_dept_grade],
+     lineitems.lineitem_key_frequency, board.board_text_cleanup, departments.emp_dept_grade,
+     activity.events_sessions_by_user, flights.flight_delays_by_carrier, board.board_page_after],
 )
 def test_no_python_udf_or_product(spark, sf, query):
     text = plan_text(query(spark, sf))
