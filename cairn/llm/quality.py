@@ -11,43 +11,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SPACES = " \t\n\x0b\x0c\r"
-_SYMBOLS = "#*$%&|<>"
+_WORD_CHAR = r"[^ \t-\r]"
+_SYMBOL = r"[#*$%&|<>]"
 #: Marks between the entries of a menu or a trail of links.
-_SEPARATORS = "|»›·•"
+_SEPARATOR = r"[|»›·•]"
 _SENTENCE_END = r"""[.!?…:;。！？]["'”’»)\]]*[ \t-\r]*$"""
 #: Phrases of notices that sites repeat on every page.
-_BOILERPLATE = (
+_NOTICES = (
     "javascript", "cookie", "terms of use", "terms of service", "privacy policy", "all rights reserved",
-    "subscribe to", "newsletter", "click here", "log in", "sign up", "lorem ipsum",
+    "subscribe to", "newsletter", "click here", "lorem ipsum",
 )
-#: Notices are short; a longer line that names one of these is prose.
-_NOTICE_WORDS = 25
 
 
-def _count(text: Column, marks: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, marks, ""))
+def _names_notice(lower: Column) -> Column:
+    found = F.lit(False)
+    for phrase in _NOTICES:
+        found = found | F.contains(lower, F.lit(phrase))
+    return found
 
 
-def line_fails(line: Column) -> Column:
+def line_fails(line: Column, notices: Column) -> Column:
     """Whether a line reads like markup, a menu, shouting or a notice rather than prose.
 
     A line fails with a symbol for every second word or more, with menu marks for
     every fifth word (three at least), with ``!!`` for every third word, as a line of
-    under eight words that doesn't end like a sentence, or as a short notice.
+    under eight words that doesn't end like a sentence, or as a notice of up to 25 words.
+    ``notices`` tells whether the text has any notice, so that most texts aren't searched
+    line by line.
     """
-    words = _count(line, " ") + 1
-    lower = F.lower(line)
-    notice = F.lit(False)
-    for phrase in _BOILERPLATE:
-        notice = notice | F.contains(lower, F.lit(phrase))
-    return (
-        (2 * _count(line, _SYMBOLS) >= words)
-        | ((_count(line, _SEPARATORS) >= 3) & (5 * _count(line, _SEPARATORS) >= words))
-        | (3 * (F.length(line) - F.length(F.replace(line, F.lit("!!"), F.lit("!")))) >= words)
-        | ((words < 8) & ~line.rlike(_SENTENCE_END))
-        | ((words <= _NOTICE_WORDS) & notice)
+    # words are counted only in lines that the cheaper tests leave in doubt
+    words = F.regexp_count(line, F.lit(_WORD_CHAR + "+"))
+    count = lambda pattern: F.regexp_count(line, F.lit(pattern))
+    marked = line.rlike(r"[#*$%&|<>»›·•!]") & (
+        (2 * count(_SYMBOL) >= words) | ((count(_SEPARATOR) >= 3) & (5 * count(_SEPARATOR) >= words)) | (3 * count("!!") >= words)
     )
+    return marked | (~F.substring(line, -8, 8).rlike(_SENTENCE_END) & (words < 8)) | (notices & _names_notice(F.lower(line)) & (words <= 25))
 
 
 def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -67,27 +65,30 @@ def assess(docs: DataFrame, keep: Sequence[str] = ("doc_id",), most_lost: float
     """
     own = F.struct(*keep).alias("row")  # apart, so that no name clashes
     lines = _once(docs.select(own, F.coalesce("text", F.lit("")).alias("text")), "lines", F.split("text", "\n", -1))
-    lines = lines.withColumn("written", F.filter("lines", lambda line: _count(line, _SPACES) < F.length(line)))
-    lines = _once(lines, "good_lines", F.filter("lines", lambda line: (_count(line, _SPACES) == F.length(line)) | ~line_fails(line)))
+    lines = _once(lines, "lower", F.lower("text")).withColumn("notices", _names_notice(F.col("lower"))).drop("lower")
+    lines = lines.withColumn("written", F.filter("lines", lambda line: line.rlike(_WORD_CHAR)))
+    lines = _once(lines, "good_lines", F.filter("lines", lambda line: ~(line.rlike(_WORD_CHAR) & line_fails(line, F.col("notices")))))
     measured = lines.select(
         "row",
         F.array_join("good_lines", "\n").alias("clean_text"),
-        (F.length("text") - _count(F.col("text"), _SPACES)).cast("long").alias("word_chars"),
-        _count(F.col("text"), _SYMBOLS).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace(F.array_join("good_lines", ""), r"[ \t-\r]+", "")).alias("good_chars"),
+        F.regexp_count("text", F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("written") - F.size(F.array_distinct("written"))).cast("long").alias("n_dup_lines"),
-        F.filter(F.split(F.translate("text", _SPACES, " " * len(_SPACES)), " ", -1), lambda word: word != "").alias("split_words"),
+        F.array_remove(F.split("text", r"[ \t-\r]+", -1), "").alias("split_words"),
     )
     words = _once(measured, "words", F.col("split_words")).drop("split_words")
-    window = lambda word, i: F.struct(F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)).alias("h"), i.alias("i"))
-    windows = F.transform(F.slice("words", F.lit(1), F.greatest(F.size("words") - 2, F.lit(0))), window)
-    sorted_windows = _once(words.withColumn("n_words", F.size("words").cast("long")), "windows", F.sort_array(windows)).drop("words")
+    counts = {"n_words": F.size("words").cast("long"), "word_chars": F.length(F.array_join("words", "")).cast("long")}
+    hashed = F.transform(F.slice("words", F.lit(1), F.greatest(F.size("words") - 2, F.lit(0))), lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
+    hashes = _once(words.withColumns(counts), "hashes", hashed).drop("words")
+    with_places = F.sort_array(F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    any_again = F.size(F.array_distinct("hashes")) < F.size("hashes")
+    sorted_windows = _once(hashes, "windows", F.when(any_again, with_places)).drop("hashes")
     hash_at = lambda i: F.get("windows", i)["h"]
     again = F.filter("windows", lambda w, i: F.coalesce(w["h"] == hash_at(i + 1), F.lit(False)) | ((i > 0) & F.coalesce(w["h"] == hash_at(F.greatest(i - 1, F.lit(0))), F.lit(False))))
     places = _once(sorted_windows, "places", F.sort_array(F.transform(again, lambda w: w["i"]))).drop("windows")
     # each repeated window adds the words up to the next one, and at most its own three
     covered = F.aggregate(F.transform("places", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("places", i + 1) - at, F.lit(3)))), F.lit(0), lambda a, b: a + b)
-    result = places.withColumn("n_repeat_words", covered.cast("long")).drop("places")
+    result = places.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("places")
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    left = F.length("clean_text") - _count(F.col("clean_text"), _SPACES)
-    verdict = ~F.col("base_failed") & (left >= (1 - most_lost) * F.col("word_chars"))
+    verdict = ~F.col("base_failed") & (F.col("good_chars") >= (1 - most_lost) * F.col("word_chars"))
     return result.withColumn("base_failed", failed).withColumn("kept", verdict)
