@@ -43,6 +43,16 @@ _ANSWER = pa.schema([("block", pa.int64()), ("pairs", pa.bool_()), ("bucket", pa
 _SCORE = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second bytes and so on, which compress far better."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def _unpack(data: bytes, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number, held, n_held = TaskContext.get().partitionId() << 32, [], 0
 
@@ -50,8 +60,11 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal number, held, n_held
         ids, training, sizes, hashes = zip(*held)
         sizes, training = np.concatenate(sizes), np.concatenate(training)
-        words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
-        row = [number, [i for part in ids for i in part], training.tolist(), sizes.tolist(), words.tobytes(), tokens.astype("<u4").tobytes(), len(tokens), int(sizes[training].sum())]
+        words, tokens, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")  # common words get small numbers
+        numbers = np.empty(len(words), "<u4")
+        numbers[order] = np.arange(len(words))
+        row = [number, [i for part in ids for i in part], training.tolist(), sizes.tolist(), words[order].tobytes(), _pack(numbers[tokens]), len(tokens), int(sizes[training].sum())]
         number, held, n_held = number + 1, [], 0
         return pa.RecordBatch.from_pylist([dict(zip(_BLOCK.names, row))], schema=_BLOCK)
 
@@ -73,8 +86,8 @@ class _Block:
         self.sizes = np.array(row["sizes"], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.training = np.repeat(np.array(row["training"], bool), self.sizes)
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], "<u4")
+        self.words, places = np.unique(np.frombuffer(row["words"], np.uint64), return_inverse=True)
+        self.tokens = places[_unpack(row["tokens"], "<u4")]
         self.before = np.roll(self.tokens, 1)
         self.before[self.starts] = self.tokens[-1]  # a text begins behind an end mark
         self.pairs, self.pair_of = np.unique(join_hashes(self.words[self.before], self.words[self.tokens]), return_inverse=True)
@@ -91,7 +104,7 @@ def _questions(buckets: int):
                 for pairs, keys, of in ((False, block.words, block.tokens), (True, block.pairs, block.pair_of)):
                     counts = np.bincount(of[block.training], minlength=len(keys)).astype("<u4")
                     cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-                    rows = [(i, pairs, values["block"], keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                    rows = [(i, pairs, values["block"], _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _QUESTION.types)], schema=_QUESTION)
 
     return ask
@@ -99,12 +112,12 @@ def _questions(buckets: int):
 
 def _answer(key: tuple, asked: pa.Table) -> pa.Table:
     """How often training texts hold each key that a block asked for, in the block's order."""
-    keys = [np.frombuffer(k.as_py(), np.uint64) for k in asked["keys"]]
+    keys = [np.cumsum(_unpack(k.as_py(), "<u8"), dtype=np.uint64) for k in asked["keys"]]
     found, of = np.unique(np.concatenate(keys), return_inverse=True)
-    given = np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in asked["counts"]])
+    given = np.concatenate([_unpack(c.as_py(), "<u4") for c in asked["counts"]])
     totals = np.bincount(of, given, len(found)).astype("<i8")
     cuts = np.cumsum([0, *map(len, keys)])
-    counts = [totals[of[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
+    counts = [_pack(totals[of[a:b]]) for a, b in zip(cuts, cuts[1:])]
     types = [int(np.count_nonzero(totals)), *[0] * (len(keys) - 1)]
     return pa.table([asked["block"], asked["pairs"], asked["bucket"], pa.array(counts, pa.binary()), pa.array(types, pa.int64())], schema=_ANSWER)
 
@@ -114,7 +127,7 @@ def _scorer(n: int, v: int, pair_weight: float):
         (row,) = blocks.to_pylist()
         block, counts = _Block(row), {}
         for answer in sorted(answers.to_pylist(), key=lambda x: x["bucket"]):
-            counts.setdefault(answer["pairs"], []).append(np.frombuffer(answer["counts"], "<i8"))
+            counts.setdefault(answer["pairs"], []).append(_unpack(answer["counts"], "<i8"))
         seen, seen_pairs = np.concatenate(counts[False]), np.concatenate(counts[True])
         root = (seen + 1) / (n + v + 1)
         base = np.log10(root)[block.tokens]
@@ -143,7 +156,7 @@ def score_texts(docs: DataFrame, pair_weight: float = 0.3) -> DataFrame:
     blocks = spark.read.parquet(f"{at}/blocks")
     tokens, n = blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first()
     buckets = -(-(tokens or 1) // BLOCK_TOKENS)
-    asked = blocks.repartition(buckets, "block").mapInArrow(_questions(buckets), "bucket int, pairs boolean, block long, keys binary, counts binary")
+    asked = blocks.mapInArrow(_questions(buckets), "bucket int, pairs boolean, block long, keys binary, counts binary")
     answers = asked.groupBy("bucket", "pairs").applyInArrow(_answer, "block long, pairs boolean, bucket int, counts binary, types long")
     answers.write.option("compression", "zstd").parquet(f"{at}/answers")
     answers = spark.read.parquet(f"{at}/answers")
