@@ -66,7 +66,7 @@ OTHER_SENSES = (
 )
 #: Each template has one of these words, so a paragraph without any is no notice.
 CUES = ("licen", "rights reserved", "permission is hereby granted", "redistribution and use")
-FEATURES = 1 << 14
+FEATURES = 1 << 12
 #: Paragraphs of the corpus that the classifier learns as unknown, at most.
 CORPUS_SAMPLE = 2000
 
@@ -98,11 +98,11 @@ def train(docs: DataFrame) -> tuple[LogisticRegressionModel, list[str], float]:
     notices = spark.createDataFrame([(float(i), text) for i, family in enumerate(families[1:], 1) for text in TEMPLATES[family]], "label double, text string")
     framed = [F.col("text"), *[F.concat(F.lit(before), F.col("text"), F.lit(after)) for before, after in (("This file is ", " See the file for details."), ("The code and its documentation: ", ""), ("", " For more, ask the authors."))]]
     notices = notices.select("label", F.explode(F.array(*framed)).alias("text"))
-    picked = docs.where("text IS NOT NULL").select("text", F.xxhash64("doc_id").alias("order")).orderBy("order").limit(CORPUS_SAMPLE)
-    corpus = picked.select(F.element_at(F.split("text", "\n"), 1).alias("text"))
+    picked = docs.where("text IS NOT NULL").select(F.substring_index("text", "\n", 1).alias("text"), F.xxhash64("doc_id").alias("order"))
+    corpus = picked.orderBy("order").limit(CORPUS_SAMPLE).select("text")
     others = corpus.unionByName(spark.createDataFrame([(text,) for text in OTHER_SENSES for _ in range(5)], "text string"))
     others = others.where(~_has_cue(F.col("text")) | F.col("text").isin(*OTHER_SENSES)).select(F.lit(0.0).alias("label"), "text")
-    rows = _features(_with_terms(notices.unionByName(others), "text")).withColumn("held_out", (F.col("label") == 0) & (F.pmod(F.xxhash64("text"), F.lit(3)) == 0)).cache()
+    rows = _features(_with_terms(notices.unionByName(others), "text")).withColumn("held_out", (F.col("label") == 0) & (F.pmod(F.xxhash64("text"), F.lit(3)) == 0)).coalesce(1).cache()
     model = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.1, maxIter=60).fit(rows.where("NOT held_out"))
     highest = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
     reached = model.transform(rows.where("held_out")).agg(F.max(highest)).first()[0]
