@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.joins import spread_keys
+
 
 def null_violations(df: DataFrame, key: str, required: Sequence[str]) -> DataFrame:
     """One row (key, column_name) per row and required column that is NULL."""
@@ -50,7 +52,7 @@ def dangling_references(
     parents = parent.select(F.col(parent_key).alias("_parent")).filter(F.col("_parent").isNotNull()).distinct()
     return (
         child.filter(F.col(ref_col).isNotNull())
-        .join(parents, F.col(ref_col) == F.col("_parent"), "left_anti")
+        .join(spread_keys(parents), F.col(ref_col) == F.col("_parent"), "left_anti")
         .select(child_key, F.lit(label or ref_col).alias("column_name"), F.col(ref_col).cast("long").alias("ref_value"))
     )
 

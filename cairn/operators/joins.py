@@ -1,8 +1,7 @@
-"""Joins whose plan needs a decision: band (range) joins, products of
-dimension tables and one-sided inequality joins.
+"""Joins that need more than a call: band (range) joins, natural joins and joins
+against a column of unique keys that may be very common on the other side.
 
-A side is broadcast only after its row count has been checked against a bound;
-beyond the bound a shuffle-based plan is used instead.
+No side is broadcast by a hint: Spark does that by its own size threshold.
 """
 
 from __future__ import annotations
@@ -10,63 +9,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-# Buckets per band in the shuffle plan of a band join.
+# Buckets per band of a band join.
 _BUCKETS_PER_BAND = 4
 
 
-def band_join(
-    df: DataFrame,
-    bands: DataFrame,
-    value: Column,
-    lo: str,
-    hi: str,
-    how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def band_join(df: DataFrame, bands: DataFrame, value: Column, lo: str, hi: str, how: str = "inner") -> DataFrame:
     """Join each row of ``df`` to the bands with ``lo <= value <= hi``.
 
-    A band table within ``row_limit`` rows is broadcast (a nested-loop join
-    against a small table).  A larger one is cut into fixed-width buckets: each
-    band is exploded into the buckets it overlaps, each row looks up its own
-    bucket with an equi-join, and the inclusive bounds are checked after.
+    The value range is cut into fixed-width buckets: each band is exploded into
+    the buckets it overlaps, each row looks up its own bucket with an equi-join,
+    and the inclusive bounds are checked after.
     """
     if how not in ("inner", "left"):
         raise ValueError("band_join supports inner and left joins")
-    n = bands.count()
-    cond = value.between(F.col(lo), F.col(hi))
-    if n <= row_limit:
-        return df.join(F.broadcast(bands), cond, how)
-    span = bands.agg((F.max(hi) - F.min(lo)).cast("double").alias("span")).first()["span"] or 1.0
-    width = max(span / (n * _BUCKETS_PER_BAND), 1e-9)
-    w = F.lit(width)
+    n, span = bands.agg(F.count(F.lit(1)), (F.max(hi) - F.min(lo)).cast("double")).first()
+    w = F.lit(max((span or 1.0) / (max(n, 1) * _BUCKETS_PER_BAND), 1e-9))
     exploded = bands.withColumn(
         "_bucket",
         F.explode(F.sequence(F.floor(F.col(lo) / w).cast("long"), F.floor(F.col(hi) / w).cast("long"))),
     )
     keyed = df.withColumn("_bucket", F.floor(value / w).cast("long"))
-    return keyed.join(exploded, (keyed["_bucket"] == exploded["_bucket"]) & cond, how).drop("_bucket")
+    cond = (keyed["_bucket"] == exploded["_bucket"]) & value.between(F.col(lo), F.col(hi))
+    return keyed.join(exploded, cond, how).drop("_bucket")
 
 
-def product(df: DataFrame, small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Every pairing of ``df`` rows with ``small`` rows.
+def spread_keys(keys: DataFrame) -> DataFrame:
+    """Deal out a side of unique keys anew before it is joined.
 
-    Only a product with a bounded side is supported: ``small`` is counted and
-    must stay within ``row_limit`` rows, then it is broadcast.
+    A grouped side is already partitioned by its key, so a join would reuse that
+    partitioning, and Spark could not split a key that is very common on the
+    other side.
     """
-    n = small.count()
-    if n > row_limit:
-        raise ValueError(f"refusing a product with a side of {n} rows (limit {row_limit})")
-    return df.crossJoin(F.broadcast(small))
-
-
-def inequality_join(df: DataFrame, other: DataFrame, cond: Column, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join on a non-equality condition, broadcasting ``other`` when its row
-    count is within ``row_limit`` and leaving the plan to Spark otherwise."""
-    if other.count() <= row_limit:
-        return df.join(F.broadcast(other), cond)
-    return df.join(other, cond)
+    return keys.repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

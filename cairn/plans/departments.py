@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators.joins import band_join, inequality_join, natural_join, product
+from cairn.operators.joins import band_join, natural_join
 from cairn.operators.numbering import number_rows
 from cairn.plans.staff import exact_mean
 from cairn.session import read_table
@@ -47,7 +47,7 @@ def emp_above_named_colleague(spark: SparkSession, data_dir: str, name: str = "O
     ref = emp.filter(F.col("ename") == F.lit(name)).select(
         F.col("empno").alias("ref_empno"), F.col("sal").alias("ref_sal")
     )
-    return inequality_join(emp, ref, F.col("ref_sal") < F.col("sal")).select(
+    return emp.join(ref, F.col("ref_sal") < F.col("sal")).select(
         "empno", "ename", "sal", "ref_empno", "ref_sal"
     )
 
@@ -56,27 +56,30 @@ def dept_emp_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments and staff matched on deptno, keeping departments without staff
     and staff without (or with an unknown) department."""
     d, e = _dept(spark, data_dir), _emp(spark, data_dir)
-    return d.join(e, d["deptno"] == e["deptno"], "full").select(
+    # Spark can't split a common department in a full join, but in a left join it can.
+    staff = e.join(d, d["deptno"] == e["deptno"], "left").select(
         d["deptno"].alias("dept_deptno"), d["dname"], e["empno"], e["ename"], e["deptno"].alias("emp_deptno")
     )
+    alone = dept_without_staff(spark, data_dir).select(F.col("deptno").alias("dept_deptno"), "dname")
+    return staff.unionByName(alone, allowMissingColumns=True)
 
 
 def dept_grade_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pairing of a department with a salary grade (both small tables;
-    the grade side's size is checked before it is broadcast)."""
+    """Every pairing of a department with a salary grade (a product
+    without a condition)."""
     d = _dept(spark, data_dir).select("deptno", "dname")
-    return product(d, read_table(spark, data_dir, "salgrade")).select("deptno", "dname", "grade", "losal", "hisal")
+    return d.crossJoin(read_table(spark, data_dir, "salgrade")).select("deptno", "dname", "grade", "losal", "hisal")
 
 
 def dept_with_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments some staff row refers to (EXISTS as a semi join)."""
-    return _dept(spark, data_dir).join(_emp(spark, data_dir).select("deptno"), "deptno", "left_semi")
+    return _dept(spark, data_dir).join(_emp(spark, data_dir).select("deptno").distinct(), "deptno", "left_semi")
 
 
 def dept_without_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments no staff row refers to (NOT EXISTS as an anti join, so staff
     with a NULL deptno do not matter)."""
-    return _dept(spark, data_dir).join(_emp(spark, data_dir).select("deptno"), "deptno", "left_anti")
+    return _dept(spark, data_dir).join(_emp(spark, data_dir).select("deptno").distinct(), "deptno", "left_anti")
 
 
 def emp_sal_in_dept_minimums(spark: SparkSession, data_dir: str) -> DataFrame:

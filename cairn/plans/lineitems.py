@@ -11,20 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators.joins import spread_keys
 from cairn.session import read_table
 
 
 def _key_counts(lineitem: DataFrame) -> DataFrame:
-    return (
-        lineitem.filter(F.col("l_orderkey").isNotNull())
-        .groupBy(F.col("l_orderkey").alias("_k"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    known = lineitem.filter(F.col("l_orderkey").isNotNull())
+    return known.groupBy(F.col("l_orderkey").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def repeated_keys(lineitem: DataFrame, n: int = 2) -> DataFrame:
     frequent = _key_counts(lineitem).filter(F.col("_n") > n).select("_k")
-    return lineitem.join(frequent, F.col("l_orderkey") == F.col("_k"), "left_semi")
+    return lineitem.join(spread_keys(frequent), F.col("l_orderkey") == F.col("_k"), "left_semi")
 
 
 def lineitem_repeated_keys(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
@@ -35,7 +33,7 @@ def lineitem_repeated_keys(spark: SparkSession, data_dir: str, n: int = 2) -> Da
 def lineitem_key_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line item with the number of rows sharing its order key."""
     lineitem = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey")
-    joined = lineitem.join(_key_counts(lineitem), F.col("l_orderkey") == F.col("_k"), "left")
+    joined = lineitem.join(spread_keys(_key_counts(lineitem)), F.col("l_orderkey") == F.col("_k"), "left")
     return joined.select(
         "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", F.coalesce(F.col("_n"), F.lit(0)).alias("key_count")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cairn.operators import changes as C
 from cairn.operators import history as H
 from cairn.operators import integrity as I
+from cairn.operators.joins import spread_keys
 from cairn.operators.numbering import number_rows
 from cairn.session import read_table, write_version
 
@@ -47,7 +48,7 @@ def member_check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _blank(c: Column) -> Column:
-    return F.coalesce(c.rlike("^\\s*\\z"), F.lit(True))
+    return F.coalesce(c.rlike(r"^\p{IsWhite_Space}*\z"), F.lit(True))
 
 
 def member_validate(spark: SparkSession, data_dir: str, pattern: str = EMAIL_PATTERN) -> DataFrame:
@@ -81,8 +82,8 @@ def register_members(members: DataFrame, requests: DataFrame) -> tuple[DataFrame
         .agg(F.min(F.struct("changed_at", "log_id")).alias("_first"))
     )
     classified = (
-        requests.join(taken, F.col("email") == F.col("_taken"), "left")
-        .join(first, F.col("email") == F.col("_e"), "left")
+        requests.join(spread_keys(taken), F.col("email") == F.col("_taken"), "left")
+        .join(spread_keys(first), F.col("email") == F.col("_e"), "left")
         .withColumn(
             "status",
             F.when(F.col("_taken").isNotNull(), "taken")

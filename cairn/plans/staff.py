@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cairn.functions import dates as D
 from cairn.functions import numbers as N
 from cairn.functions import text as T
+from cairn.operators.joins import spread_keys
 from cairn.operators.numbering import number_rows
 from cairn.operators.quantified import compare_all, compare_any, set_summary
 from cairn.session import read_table
@@ -348,9 +349,9 @@ def emp_not_managers(spark: SparkSession, data_dir: str, drop_nulls: bool = Fals
     """empno NOT IN (all mgr values).  Under SQL's rule one NULL manager number
     empties the result; with ``drop_nulls`` NULLs are removed from the set."""
     emp = _emp(spark, data_dir)
-    managers = emp.select(F.col("mgr")).filter(F.col("mgr").isNotNull())
+    managers = emp.select(F.col("mgr")).filter(F.col("mgr").isNotNull()).distinct()
     kept = emp.filter(F.col("empno").isNotNull()).join(
-        managers.withColumnRenamed("mgr", "_mgr"), F.col("empno") == F.col("_mgr"), "left_anti"
+        spread_keys(managers.withColumnRenamed("mgr", "_mgr")), F.col("empno") == F.col("_mgr"), "left_anti"
     )
     if drop_nulls:
         return kept

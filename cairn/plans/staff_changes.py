@@ -7,7 +7,7 @@ shared work folder and read back; the source tables are never modified.
 
 from __future__ import annotations
 
-import fnmatch
+import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -21,6 +21,8 @@ from cairn.operators import integrity as I
 from cairn.session import read_table, work_database, work_dir, write_version
 from cairn.plans.staff import EMP_COLUMNS
 
+_log = logging.getLogger(__name__)
+
 # Largest value of the staff table's money columns, decimal(7,2).
 MONEY_MAX = 99999.99
 
@@ -53,7 +55,8 @@ def raise_salary(emp: DataFrame, dept: int) -> tuple[DataFrame, int]:
 def emp_raise_salary(spark: SparkSession, data_dir: str, dept: int = 30) -> DataFrame:
     """The staff table after raising department ``dept`` (see :func:`raise_salary`),
     written as a new version."""
-    updated, _matched = raise_salary(_emp(spark, data_dir), dept)
+    updated, matched = raise_salary(_emp(spark, data_dir), dept)
+    _log.info("%d staff rows matched", matched)
     return write_version(updated, "emp_raised")
 
 
@@ -113,7 +116,9 @@ def emp_update_through_view(spark: SparkSession, data_dir: str, check: bool = Tr
 
 def emp_delete_where(spark: SparkSession, data_dir: str, limit: float = 500) -> DataFrame:
     """DELETE WHERE sal < limit (rows with a NULL salary stay)."""
-    return write_version(C.delete_where(_emp(spark, data_dir), F.col("sal") < F.lit(limit)), "emp_deleted")
+    emp, cond = _emp(spark, data_dir), F.col("sal") < F.lit(limit)
+    _log.info("%d staff rows removed", removed_count(emp, cond))
+    return write_version(C.delete_where(emp, cond), "emp_deleted")
 
 
 def removed_count(before: DataFrame, cond: Column) -> int:
@@ -211,8 +216,11 @@ STAFF_VIEW = "staff_of_dept_30"
 
 def emp_view_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the view of department 30's staff under a name, then query it."""
-    _emp(spark, data_dir).filter(F.col("deptno") == 30).select("empno", "ename", "sal").createOrReplaceTempView(
-        STAFF_VIEW
+    # Named by its path, the table is read anew for each query of the view.
+    table = f"{data_dir.rstrip('/')}/emp.parquet".replace("`", "``")
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY VIEW {STAFF_VIEW} AS "
+        f"SELECT empno, ename, sal FROM parquet.`{table}` WHERE deptno = 30"
     )
     return spark.sql(f"SELECT * FROM {STAFF_VIEW} WHERE sal > 2000")
 
@@ -241,8 +249,10 @@ def emp_check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- export / import
 
 
-def _like_to_glob(pattern: str) -> str:
-    return "".join("*" if ch == "%" else "?" if ch == "_" else re.escape(ch) if ch in "[]" else ch for ch in pattern)
+def _like(name: str, pattern: str) -> bool:
+    """SQL's LIKE without an escape character."""
+    wild = {"%": ".*", "_": "."}
+    return re.fullmatch("".join(wild.get(ch) or re.escape(ch) for ch in pattern), name, re.DOTALL) is not None
 
 
 def export_import_tables(
@@ -258,11 +268,10 @@ def export_import_tables(
     compressed Parquet files of at most ``max_rows`` rows, import it into
     ``target_db`` under its own name, and report (table_name, row_count,
     imported_equal)."""
-    glob = _like_to_glob(exclude) if exclude else None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {target_db} LOCATION '{export_path}/_imported'")
     report = []
     for name, df in tables.items():
-        if glob and fnmatch.fnmatchcase(name, glob):
+        if exclude and _like(name, exclude):
             continue
         folder = f"{export_path}/{name}"
         df.write.option("compression", codec).option("maxRecordsPerFile", max_rows).parquet(folder)
@@ -279,13 +288,16 @@ def emp_export_import(
     data_dir: str,
     names: Sequence[str] = ("emp", "dept", "salgrade"),
     exclude: str | None = None,
+    codec: str = "zstd",
+    max_rows: int = 100_000,
+    target_db: str | None = None,
 ) -> DataFrame:
     """Export the named tables compressed into bounded files (leaving out names
-    matching ``exclude``), import them into a new database, and report per table
+    matching ``exclude``), import them into ``target_db`` (a new one by default), and report per table
     its row count and whether the imported rows equal the exported ones."""
     tables = {n: read_table(spark, data_dir, n) for n in names}
-    target = f"imported_{uuid.uuid4().hex[:12]}"
-    return export_import_tables(spark, tables, work_dir(spark, "export"), target, exclude)
+    target = target_db or f"imported_{uuid.uuid4().hex[:12]}"
+    return export_import_tables(spark, tables, work_dir(spark, "export"), target, exclude, codec, max_rows)
 
 
 # ------------------------------------------------------------------- JDBC

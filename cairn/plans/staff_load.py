@@ -3,6 +3,7 @@ table scanned in place, truncate-and-reload, and hire-date parsing."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from cairn.session import read_table, reliable_checkpoint, work_database, work_dir
 from cairn.sources import staff_load as sl
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class LoadReport:
@@ -53,6 +56,7 @@ def emp_load_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     report = load_with_rejects(
         read_table(spark, data_dir, "emp_load_lines"), table, work_dir(spark, "staff_rejects")
     )
+    _log.info("%d lines accepted, %d rejected", report.accepted, report.rejected)
     return report.lines
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.session import read_table, reliable_checkpoint, work_dir
-from cairn.sources.lines import spread_small_input
 from cairn.sources.sinks import write_key_value_text
 
 # Token separators: runs of space, tab, newline, carriage return and form feed.
@@ -22,7 +21,7 @@ def count_words(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """(word, occurrences) over all lines; the aggregation combines map-side, so
     a very common word costs one partial count per task."""
     return (
-        spread_small_input(lines.select(text_col))
+        lines.select(text_col)
         .select(F.explode(tokens(F.col(text_col))).alias("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("occurrences"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -59,9 +62,11 @@ def work_database(spark: SparkSession, name: str) -> str:
 
 def write_version(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new table version (a fresh Parquet folder under the
-    shared work folder) and return the version read back.  Earlier versions
+    shared work folder) and return the version read back; the log
+    names its folder.  Earlier versions
     stay readable until the caller replaces them."""
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.parquet(path)
+    _log.info("%s written to %s", name, path)
     return spark.read.parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.sources.encodings import decode_euc_kr
-from cairn.sources.lines import body_lines, field, first_failure, split_every_comma, spread_small_input, with_fields
+from cairn.sources.lines import body_lines, field, first_failure, split_every_comma, with_fields
 
 MIN_FIELDS = 14
 _DATE_PARTS = r"^([0-9]+)-([0-9]+)-([0-9]+)$"
@@ -31,7 +31,7 @@ def parse_case_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is NULL when the line has enough fields and its date is three
     integers; ``confirmed_on`` is NULL unless they also name a real day.
     """
-    text = decoded_case_lines(spread_small_input(body_lines(lines)))
+    text = decoded_case_lines(body_lines(lines))
     parsed = with_fields(text.select("line_id", "file_name", "text"), split_every_comma(F.col("text")))
 
     def g(i: int) -> Column:

@@ -18,7 +18,6 @@ from cairn.sources.lines import (
     first_failure,
     is_int32_text,
     split_every_comma,
-    spread_small_input,
     with_fields,
 )
 
@@ -40,7 +39,7 @@ def _na_int(c: Column) -> Column:
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Every non-header line with its typed fields and ``reason`` (NULL if valid)."""
-    body = spread_small_input(body_lines(lines).select("line_id", "file_name", "line"))
+    body = body_lines(lines).select("line_id", "file_name", "line")
     parsed = with_fields(body, split_every_comma(F.col("line")))
 
     def g(i: int) -> Column:

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # An integer as the jobs accept it: an optional minus sign, then ASCII digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # A non-negative integer: ASCII digits only.
-UNSIGNED_TEXT = r"^[0-9]+$"
+UNSIGNED_TEXT = r"^[0-9]+\z"
 
 
 def body_lines(lines: DataFrame) -> DataFrame:
@@ -22,20 +22,6 @@ def body_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") != 1)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small file stored as one row group is read by one task; parsing is the
-    costly step, so such an input is redistributed round-robin first.  A large
-    input already has at least as many partitions as cores and is left alone,
-    so no shuffle of raw lines happens at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def with_fields(df: DataFrame, fields: Column, name: str = "_f") -> DataFrame:
     """Add the split fields of each line as one array column, computed once.
 
@@ -52,17 +38,16 @@ def split_every_comma(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
-# A comma followed by an even number of double quotes up to the end of the line
-# lies outside any quoted field.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: quoted stretches, which may hold commas, and
+# plain ones.  Nothing is tried twice, so long lines cost no more per character.
+_COMMA_AND_FIELD = ',((?:"[^"]*+"|[^,"]++)*+)'
 
 
 def split_quoted(line: Column) -> Column:
     """Split a line of double-quoted fields on the commas outside quotes, then
     remove the quote characters.  Nothing is trimmed."""
-    return F.transform(
-        F.split(line, _COMMA_OUTSIDE_QUOTES, -1), lambda f: F.replace(f, F.lit('"'), F.lit(""))
-    )
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), F.lit(1))
+    return F.transform(fields, lambda f: F.replace(f, F.lit('"'), F.lit("")))
 
 
 def field(fields: Column, i: int) -> Column:

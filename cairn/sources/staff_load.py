@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.sources.lines import field, first_failure, is_int64_text, split_every_comma, spread_small_input, with_fields
+from cairn.sources.lines import field, first_failure, is_int64_text, split_every_comma, with_fields
 
 STAFF_FIELDS = ["empno", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno"]
 STAFF_TYPES = {
@@ -29,7 +29,7 @@ STAFF_TYPES = {
 # Column widths of the staff table.
 ENAME_WIDTH, JOB_WIDTH = 10, 9
 MONEY_LIMIT = 99999.99
-_YMD = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_YMD = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def ymd_to_timestamp(text: Column) -> Column:
@@ -47,7 +47,7 @@ def _present(c: Column) -> Column:
 def parse_staff_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``n_fields``, its typed columns and ``reason`` (NULL if the
     line is accepted).  Typed columns are NULL on rejected lines."""
-    body = spread_small_input(lines.select("line_id", "line"))
+    body = lines.select("line_id", "line")
     parsed = with_fields(body, split_every_comma(F.col("line")))
     raw = {name: F.nullif(field(F.col("_f"), i), F.lit("")) for i, name in enumerate(STAFF_FIELDS)}
 

@@ -28,3 +28,11 @@ def file_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stream of the files of a stored table, whether that is one file or a folder."""
+    from cairn.session import read_table
+
+    # A pattern, because Spark takes a plain path to be a folder.
+    return file_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", read_table(spark, data_dir, name).schema)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.streaming.common import file_stream, use_disk_backed_state
+from cairn.streaming.common import table_stream, use_disk_backed_state
 
 
 def running_totals(hits: DataFrame) -> DataFrame:
@@ -52,11 +52,10 @@ def current_totals(spark: SparkSession, output_path: str) -> DataFrame:
 
 def board_running_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the totals stream over the hit files until it has read them all."""
-    from cairn.session import read_table, work_dir
+    from cairn.session import work_dir
 
     base = work_dir(spark, "running_views")
-    schema = read_table(spark, data_dir, "board_hits").schema
-    hits = file_stream(spark, data_dir, schema, name_glob="board_hits.parquet")
+    hits = table_stream(spark, data_dir, "board_hits")
     query = start_running_totals(hits, f"{base}/totals", f"{base}/checkpoint")
     query.awaitTermination()
     return current_totals(spark, f"{base}/totals")

@@ -41,10 +41,9 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators.joins import BROADCAST_ROW_LIMIT
 from cairn.operators.numbering import max_before
 from cairn.operators.sessions import inactivity_sessions
-from cairn.streaming.common import file_stream, use_disk_backed_state
+from cairn.streaming.common import table_stream, use_disk_backed_state
 
 SESSION_COLUMNS = ["client_id", "session_start", "session_end", "events", "posts"]
 # A client's stretch of history starts as its new events' span plus this many
@@ -76,15 +75,13 @@ def read_stretch(spark: SparkSession, base: str, batch_id: int, windows: DataFra
     """Stored events (up to ``batch_id``) of each client in ``windows`` with a
     time inside its window (``_wlo`` .. ``_whi`` in microseconds), plus its
     untimed events.  The windows' overall time range is a literal filter that
-    reaches the Parquet scan; the table of windows is broadcast when its row
-    count is within the broadcast bound."""
-    lo, hi, clients = windows.agg(F.min("_wlo"), F.max("_whi"), F.count(F.lit(1))).first()
+    reaches the Parquet scan."""
+    lo, hi = windows.agg(F.min("_wlo"), F.max("_whi")).first()
     stored = spark.read.parquet(f"{base}/events").filter(
         (F.col("batch_id") <= batch_id)
         & (F.col("ts").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))) | F.col("ts").isNull())
     )
-    side = F.broadcast(windows) if clients <= BROADCAST_ROW_LIMIT else windows
-    return stored.join(side, "client_id").filter(
+    return stored.join(windows, "client_id").filter(
         F.unix_micros("ts").between(F.col("_wlo"), F.col("_whi")) | F.col("ts").isNull()
     )
 
@@ -230,11 +227,10 @@ def closed_sessions(spark: SparkSession, base_path: str, gap_seconds: int = 1800
 def _run_over_hits(spark: SparkSession, data_dir: str, gap_seconds: int) -> str:
     """Run the sessions stream over the hit files until it has read them all;
     returns the folder it published to."""
-    from cairn.session import read_table, work_dir
+    from cairn.session import work_dir
 
     base = work_dir(spark, "hit_sessions")
-    schema = read_table(spark, data_dir, "board_hits").schema
-    hits = file_stream(spark, data_dir, schema, name_glob="board_hits.parquet")
+    hits = table_stream(spark, data_dir, "board_hits")
     start_sessions(hits, base, f"{base}/checkpoint", gap_seconds).awaitTermination()
     return base
 

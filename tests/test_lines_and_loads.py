@@ -104,23 +104,23 @@ def test_word_count_against_python(spark):
 def test_staff_load_rules(spark):
     # Made-up load lines: short lines, bad dates, long job, thousands comma, extra field.
     lines = line_table(spark, {"e.dat": [
-        "7369,SMITH,CLERK,7902,1980-12-17,800,,20",
-        "7499,ALLEN,SALESMAN,7698",
-        "7521,WARD,SALESMAN,7698,1981-02-30,1250,500,30",
-        "7566,JONES,VICEPRESIDENT,7839,1981-04-02,2975,,20",
-        "7654,MARTIN,SALESMAN,7698,1981-09-28,1,250,1400,30",
-        "7698,BLAKE,MANAGER,7839,1981-05-01,2850,,30,extra",
-        "7782",
-        "7788,SCOTT,ANALYST,7566,19870419,3000,,20",
-        "7839,KING,PRESIDENT,,1981-11-17,5000,,100",
+        "11,Ilka,DRIVER,90,2021-03-08,1250,,4",
+        "12,Bo,COOK,90",
+        "13,Runa,COOK,90,2022-02-30,900,0,4",
+        "14,Timo,LIGHTKEEPER,90,2020-05-01,900,,4",
+        "15,Vera,COOK,90,2020-05-01,1,100,1400,4",
+        "16,Nils,COOK,90,2019-11-30,905,,4,more",
+        "17",
+        "18,Oda,COOK,90,20200501,900,,4",
+        "19,Per,COOK,,2018-01-02,900,,345",
     ]})
     rows = {r["line_id"]: r for r in staff_load.parse_staff_lines(lines).collect()}
-    assert rows[1]["reason"] is None and str(rows[1]["sal"]) == "800.00"
+    assert rows[1]["reason"] is None and str(rows[1]["sal"]) == "1250.00"
     assert rows[2]["reason"] is None and rows[2]["hiredate"] is None
     assert rows[3]["reason"] == "bad_hiredate"
     assert rows[4]["reason"] == "job_too_long"
     assert rows[5]["reason"] == "deptno_too_wide"  # the thousands comma shifts 1400 into deptno
-    assert rows[6]["reason"] is None and rows[6]["deptno"] == 30
+    assert rows[6]["reason"] is None and rows[6]["deptno"] == 4
     assert rows[7]["reason"] is None and rows[7]["ename"] is None
     assert rows[8]["reason"] == "bad_hiredate"
     assert rows[9]["reason"] == "deptno_too_wide"

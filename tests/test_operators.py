@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cairn.operators import changes as C
 from cairn.operators import history as H
 from cairn.operators import integrity as I
-from cairn.operators.joins import band_join, product
+from cairn.operators.joins import band_join
 from cairn.operators.numbering import number_rows, previous_in_order
 from cairn.operators.quantified import compare_all, compare_any, set_summary
 
@@ -85,16 +85,14 @@ def test_any_all_match_duckdb(spark, xs, s):
     assert got_rows == want
 
 
-def test_band_join_both_plans(spark):
+def test_band_join_includes_both_bounds(spark):
     bands = spark.createDataFrame([(g, g * 100.0, g * 100.0 + 99.99) for g in range(10)], "grade int, lo double, hi double")
     values = spark.createDataFrame([(v,) for v in (0.0, 99.99, 100.0, 555.5, 999.99, 1000.0, None)], "x double")
-    small = sorted(tuple(r) for r in band_join(values, bands, F.col("x"), "lo", "hi").select("x", "grade").collect())
-    large = sorted(
-        tuple(r) for r in band_join(values, bands, F.col("x"), "lo", "hi", row_limit=2).select("x", "grade").collect()
-    )
-    assert small == large == [(0.0, 0), (99.99, 0), (100.0, 1), (555.5, 5), (999.99, 9)]
-    with pytest.raises(ValueError):
-        product(values, bands, row_limit=3)
+    inner = band_join(values, bands, F.col("x"), "lo", "hi").select("x", "grade").collect()
+    assert sorted(map(tuple, inner)) == [(0.0, 0), (99.99, 0), (100.0, 1), (555.5, 5), (999.99, 9)]
+    left = band_join(values, bands, F.col("x"), "lo", "hi", "left")
+    assert left.count() == 7 and left.filter("grade IS NULL").count() == 2
+    assert band_join(values, bands.filter("false"), F.col("x"), "lo", "hi").isEmpty()
 
 
 def test_update_and_delete_follow_sql_nulls(spark):

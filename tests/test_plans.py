@@ -79,10 +79,9 @@ def test_session_stretch_reaches_the_scan(spark, tmp_path):
     text = plan_text(sessions.read_stretch(spark, base, 1, windows))
     assert "PartitionFilters: [isnotnull(batch_id" in text
     assert "GreaterThanOrEqual(ts," in text and "LessThanOrEqual(ts," in text
-    assert "BroadcastHashJoin" in text
 
 
-def test_session_stretch_reads_the_same_rows_with_or_without_the_hint(spark, tmp_path, monkeypatch):
+def test_session_stretch_reads_the_rows_inside_each_window(spark, tmp_path):
     import datetime as dt
 
     from cairn.streaming import sessions
@@ -99,7 +98,5 @@ def test_session_stretch_reads_the_same_rows_with_or_without_the_hint(spark, tmp
     windows = spark.createDataFrame(
         [("c", start, start + 3_600_000_000), ("d", start, start + 1_800_000_000)], "client_id string, _wlo long, _whi long"
     )
-    hinted = sorted(r["hit_id"] for r in sessions.read_stretch(spark, base, 0, windows).collect())
-    monkeypatch.setattr(sessions, "BROADCAST_ROW_LIMIT", 0)
-    unhinted = sorted(r["hit_id"] for r in sessions.read_stretch(spark, base, 0, windows).collect())
-    assert hinted == unhinted == [0, 1, 2, 3, 5, 99]
+    read = sorted(r["hit_id"] for r in sessions.read_stretch(spark, base, 0, windows).collect())
+    assert read == [0, 1, 2, 3, 5, 99]
