@@ -82,6 +82,21 @@ def dept_without_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dept(spark, data_dir).join(_emp(spark, data_dir).select("deptno").distinct(), "deptno", "left_anti")
 
 
+def dept_staffing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount of every department, in all and per job in upper case, as of now."""
+    emp = _emp(spark, data_dir).filter(F.col("deptno").isNotNull())
+    per_job = emp.groupBy("deptno", F.upper("job").alias("job")).agg(F.count(F.lit(1)).alias("n"))
+    named = F.when(F.col("job").isNotNull(), F.struct("job", "n"))
+    counts = per_job.groupBy("deptno").agg(F.sum("n").alias("staff"), F.map_from_entries(F.collect_list(named)).alias("jobs"))
+    return _dept(spark, data_dir).join(counts, "deptno", "left").select(
+        "deptno",
+        "dname",
+        F.coalesce("staff", F.lit(0)).alias("staff"),
+        F.coalesce("jobs", F.create_map().cast("map<string,bigint>")).alias("jobs"),
+        F.current_timestamp().alias("made_at"),
+    )
+
+
 def emp_sal_in_dept_minimums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff whose salary equals some department's lowest salary (IN a grouped
     subquery, as a semi join: each staff row at most once)."""

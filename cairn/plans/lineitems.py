@@ -8,7 +8,10 @@ adaptive skew handling when one key holds a large share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.joins import spread_keys
@@ -39,6 +42,30 @@ def lineitem_key_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Digits in all and decimal places of the number columns that line items are stored in.
+NUMBER_COLUMNS = {"l_quantity": (4, 2), "l_extendedprice": (7, 2), "l_discount": (4, 2), "l_tax": (4, 2)}
+
+
+def lineitem_check_number_bounds(
+    spark: SparkSession, data_dir: str, columns: Mapping[str, tuple[int, int]] = NUMBER_COLUMNS
+) -> DataFrame:
+    """Values too large for a number column of p digits with s decimal places.
+
+    A value is rounded half away from zero to s places first.  NULL fits; NaN and
+    infinite values don't.
+    """
+
+    def too_large(name: str, p: int, s: int) -> Column:
+        most = Decimal(10**p - 1).scaleb(-s)
+        exact = F.col(name).cast("string").try_cast("decimal(38,18)")  # NULL from 10^20 up
+        fits = F.coalesce(F.abs(F.round(exact, s)) <= F.lit(str(most)).cast("decimal(38,18)"), F.lit(False))
+        found = F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), F.lit(float(most)).alias("max_value"))
+        return F.when(F.col(name).isNotNull() & ~fits, found)
+
+    checks = F.array_compact(F.array(*[too_large(name, p, s) for name, (p, s) in columns.items()]))
+    return read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_linenumber", F.inline(checks))
+
+
 # Reference SQL (DuckDB dialect): the correlated-count form of the repeated-key query
 # and the window form of the key frequency.
 LINEITEM_REPEATED_KEYS_SQL = """

@@ -36,6 +36,22 @@ def test_staff_questions_have_the_stated_answers(spark, staff_tables):
     assert {(r["dept_deptno"], r["empno"], r["emp_deptno"]) for r in outer} == {(10, 1, 10), (20, 2, 20), (20, 3, 20), (None, 4, None), (30, None, None)}
 
 
+def test_staffing_report_counts_all_departments(spark, staff_tables):
+    rows = {r["deptno"]: r for r in departments.dept_staffing_report(spark, staff_tables).collect()}
+    assert {k: (r["staff"], r["jobs"]) for k, r in rows.items()} == {10: (1, {"HEAD": 1}), 20: (2, {"COOK": 2}), 30: (0, {})}
+    assert len({r["made_at"] for r in rows.values()}) == 1
+
+
+def test_number_bounds_round_half_away_from_zero(spark, tmp_path):
+    values = [99.99, 99.994, 99.995, -99.995, None, float("nan"), float("inf"), 1e30, 0.0]
+    rows = spark.createDataFrame([(i, 1, v) for i, v in enumerate(values)], "l_orderkey long, l_linenumber int, x double")
+    rows.write.parquet(f"{tmp_path}/lineitem.parquet")
+    found = lambda p, s: sorted(r["l_orderkey"] for r in lineitems.lineitem_check_number_bounds(spark, str(tmp_path), {"x": (p, s)}).collect())
+    assert found(4, 2) == [2, 3, 5, 6, 7]
+    assert found(2, -2) == [5, 6, 7]
+    assert found(2, 4) == [0, 1, 2, 3, 5, 6, 7]
+
+
 def test_a_null_manager_empties_not_in(spark, staff_tables):
     emp = spark.read.parquet(f"{staff_tables}/emp.parquet")
     emp.limit(1).withColumn("mgr", F.lit(None).cast("long")).write.mode("append").parquet(f"{staff_tables}/emp.parquet")
