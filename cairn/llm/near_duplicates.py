@@ -4,13 +4,17 @@ A document is the set of its distinct five-word shingles.  Documents with equal
 form a class, and one of each class goes on.  The forest holds several trees; each
 sorts all documents by a MinHash signature of its own, so that similar sets lie side
 by side and share a long prefix.  Documents that share a prefix are one region.
-Regions that share a document are joined, and where the result is too large for one
-task, it is cut anew along longer prefixes.  In what is left, whole sets decide.
+Regions that share a document are joined, and where the result is large, it is cut anew
+along longer prefixes.  In what is left, whole sets decide.
+
+No task holds a large region whole.  Its documents are dealt into blocks, each with the
+region's smallest document beside them.  Near copies of one text reach that document
+within their own block; only what doesn't is compared with the other blocks as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +28,8 @@ from cairn.session import work_dir
 SHINGLE_WORDS = 5
 #: Two documents at the threshold of 0.85 share no prefix of 4 in any of 16 trees with a chance below 1 in 100,000.
 TREES, LEAST_DEPTH, MOST_DEPTH = 16, 4, 8
-#: Documents compared in one task before prefixes get longer.
-REGION_SIZE = 20_000
+#: Documents of a region from which prefixes get longer, and those compared at a time.
+REGION_SIZE, BLOCK_SIZE = 20_000, 2_000
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("signature", pa.binary())])
 
 
@@ -122,11 +126,37 @@ def _linker(per_cent: int):
                     if len(left):
                         flat = np.concatenate([own[i] for i in left])
                         starts = np.cumsum(sizes[left]) - sizes[left]
-        return pa.table({"representative": pa.array(docs, pa.int64()), "component_id": pa.array(label, pa.int64())})
+        return pa.table({"node": pa.array(docs, pa.int64()), "component": pa.array(label, pa.int64())})
 
     return link
 
 
+def _link_regions(regions: DataFrame, texts: DataFrame, per_cent: int, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``node`` and ``component`` for documents linked with a smaller one of their region.
+
+    ``regions``: node, region (with its smallest node as ``component``) and blocks.
+    """
+
+    def compare(dealt: DataFrame, name: str) -> DataFrame:
+        linked = texts.join(dealt.withColumnRenamed("node", "doc_id"), "doc_id").groupBy("region", "block", "part").applyInArrow(_linker(per_cent), "node long, component long")
+        return store(linked.where("node <> component"), name)
+
+    every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own_block = F.array(F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = regions.select("node", "region", F.explode(F.when(F.col("node") == F.col("region.component"), every_block).otherwise(own_block)).alias("block"))
+    labels = compare(dealt.withColumn("part", F.lit(0).cast("long")), "labels")
+
+    apart = F.coalesce("component", "node") != F.col("region.component")
+    rest = store(regions.where("blocks > 1").join(labels, "node", "left").where(apart).drop("component"), "rest")
+    if rest.isEmpty():
+        return labels
+    parts = store(rest.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SIZE).alias("parts")), "parts")
+    given = rest.join(parts, "region").select("node", "region", F.explode(every_block).alias("block"), F.pmod(F.xxhash64("node", F.lit(1)), "parts").alias("part"))
+    others = dealt.join(parts, "region").select("node", "region", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    again = compare(given.unionByName(others).distinct(), "labels-of-rest")
+    return connected_components(labels.unionByName(again).select(F.col("node").alias("a"), F.col("component").alias("b")))
+
+
 def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
     """The near-duplicate group of each row of ``docs`` (doc_id, text).
 
@@ -156,17 +186,16 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
         found = store(found, f"regions-{depth}")
         sizes = store(found.groupBy("component").count(), f"sizes-{depth}")
         fits = F.col("count") <= (REGION_SIZE if depth < MOST_DEPTH else 2**62)
-        small = found.join(sizes.where(fits), "component").select("node", F.struct(F.lit(depth).alias("depth"), "component").alias("region"))
+        small = found.join(sizes.where(fits), "component").select("node", F.struct(F.lit(depth).alias("depth"), "component").alias("region"), F.ceil(F.col("count") / BLOCK_SIZE).alias("blocks"))
         regions = small if regions is None else regions.unionByName(small)
         if sizes.where(~fits).isEmpty():
             break
         depth += 1
         inside = found.join(sizes.where(~fits), "component").select(F.col("node").alias("a"))
         large = ties.where(F.col("depth") >= depth).join(inside, "a", "left_semi").select("a", "b")
-    compared = texts.join(regions.withColumnRenamed("node", "doc_id"), "doc_id")
-    labels = store(compared.groupBy("region").applyInArrow(_linker(per_cent), "representative long, component_id long"), "labels")
+    labels = _link_regions(store(regions, "regions"), texts, per_cent, store)
 
-    labelled = store(classes.join(labels, "representative", "left").select(*same, F.coalesce("component_id", "representative").alias("component_id")), "labelled")
+    labelled = store(classes.join(labels.withColumnRenamed("node", "representative"), "representative", "left").select(*same, F.coalesce("component", "representative").alias("component_id")), "labelled")
     grouped = sketches.join(labelled, same, "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component_id"))
     grouped = grouped.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

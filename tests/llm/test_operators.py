@@ -224,7 +224,9 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) > 4 else {tuple(words)} - {()}
 
 
-def test_near_duplicates_equal_brute_force(spark, docs, texts):
+@pytest.mark.parametrize("block_size", [2, near_duplicates.BLOCK_SIZE])
+def test_near_duplicates_equal_brute_force(spark, docs, texts, block_size, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIZE", block_size)
     rng, rows = random.Random(4), [(i, t) for i, t in texts if i is not None]
     hub = prose(50, 200).split()
     for i in range(100, 160):  # copies alike to their source but not all to each other
@@ -232,6 +234,9 @@ def test_near_duplicates_equal_brute_force(spark, docs, texts):
         for at in rng.sample(range(200), 2 if i > 100 else 0):
             copy[at] = f"new{i}"
         rows.append((i, " ".join(copy)))
+    for i in range(200, 215):  # a chain in which each text is alike to its neighbours only
+        hub[(i - 200) * 13 + 5] = hub[(i - 200) * 13 + 11] = f"new{i}"
+        rows.append((i, " ".join(hub)))
     sets = {i: shingles(t) for i, t in rows}
     parent = {i: i for i in sets}
 
