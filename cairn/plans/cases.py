@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.session import read_table, reliable_checkpoint, work_dir
+from cairn.session import read_table, work_dir
 from cairn.sources import cases
+from cairn.sources.sinks import write_parsed_lines
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def case_lines_transcode(spark: SparkSession, data_dir: str, output_path: str |
     """Every line decoded from EUC-KR, written as UTF-8 text files with one
     folder per source file; returns the decoded lines."""
     out = output_path or work_dir(spark, "cases_utf8")
-    decoded = reliable_checkpoint(cases.decoded_case_lines(_lines(spark, data_dir)))
+    decoded = cases.decoded_case_lines(_lines(spark, data_dir))
     (
         decoded.select(F.col("file_name").alias("source"), F.col("text").alias("value"))
         .write.mode("overwrite")
@@ -43,9 +44,7 @@ def case_lines_transcode(spark: SparkSession, data_dir: str, output_path: str |
 
 def case_lines_parse(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Typed UTF-8 case rows as a table; other lines with a reason in
-    ``<output>/quarantine``.  Returns the typed table read back."""
+    ``<output>/outcome=quarantine``.  Returns the typed rows read back."""
     out = output_path or work_dir(spark, "case_rows")
-    parsed = reliable_checkpoint(cases.parse_case_lines(_lines(spark, data_dir)))
-    cases.typed_cases(parsed).write.mode("overwrite").parquet(f"{out}/rows")
-    cases.quarantined_cases(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/rows")
+    parsed = cases.with_calendar_reason(cases.parse_case_lines(_lines(spark, data_dir)))
+    return write_parsed_lines(parsed, cases.CASE_COLUMNS, out, line="text")

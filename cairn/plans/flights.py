@@ -17,6 +17,7 @@ from cairn.sources.sinks import (
     read_key_value_text,
     write_key_value_text,
     write_named_key_value_text,
+    write_parsed_lines,
 )
 
 _KEYS = [("year", "int"), ("month", "int")]
@@ -94,16 +95,9 @@ def flight_delays_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_lines_parse(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Typed flight rows written as a table, invalid lines written with their
-    reason to ``<output>/quarantine``.  Returns the typed table read back."""
+    reason to ``<output>/outcome=quarantine``.  Returns the typed rows read back."""
     out = output_path or work_dir(spark, "flight_rows")
-    parsed = reliable_checkpoint(fl.parse_flight_lines(_lines(spark, data_dir)))
-    parsed.filter(F.col("reason").isNull()).select(*fl.FLIGHT_COLUMNS).write.mode("overwrite").parquet(
-        f"{out}/rows"
-    )
-    parsed.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/rows")
+    return write_parsed_lines(fl.parse_flight_lines(_lines(spark, data_dir)), fl.FLIGHT_COLUMNS, out)
 
 
 def main(argv: list[str]) -> int:

@@ -64,15 +64,7 @@ def valid_cases(lines: DataFrame) -> DataFrame:
     return parse_case_lines(lines).filter(F.col("reason").isNull())
 
 
-def typed_cases(parsed: DataFrame) -> DataFrame:
-    """Typed case rows: valid lines whose date is a real calendar day."""
-    return parsed.filter(F.col("reason").isNull() & F.col("confirmed_on").isNotNull()).select(*CASE_COLUMNS)
-
-
-def quarantined_cases(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reason").isNotNull() | F.col("confirmed_on").isNull()).select(
-        "line_id",
-        "file_name",
-        "text",
-        F.coalesce(F.col("reason"), F.lit("not_a_calendar_day")).alias("reason"),
-    )
+def with_calendar_reason(parsed: DataFrame) -> DataFrame:
+    """Parsed lines, where a date that is no real calendar day is a reason too."""
+    no_day = F.when(F.col("confirmed_on").isNull(), F.lit("not_a_calendar_day"))
+    return parsed.withColumn("reason", F.coalesce("reason", no_day))

@@ -75,13 +75,6 @@ def valid_flights(lines: DataFrame) -> DataFrame:
     return parse_flight_lines(lines).filter(F.col("reason").isNull()).select(*FLIGHT_COLUMNS)
 
 
-def quarantined_flight_lines(lines: DataFrame) -> DataFrame:
-    """The invalid non-header lines with their line_id and reason."""
-    return parse_flight_lines(lines).filter(F.col("reason").isNotNull()).select(
-        "line_id", "file_name", "line", "reason"
-    )
-
-
 def monthly_delays(flights: DataFrame, direction: str) -> DataFrame:
     """(year, month, delayed) for months with at least one delayed flight."""
     if direction not in DELAY_FIELD:

@@ -6,11 +6,14 @@ from __future__ import annotations
 import collections
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from cairn.plans import calls as call_plans
 from cairn.plans import cases as case_plans
+from cairn.plans import flights as flight_plans
 from cairn.plans import words
-from cairn.session import read_table
+from cairn.session import read_table, work_dir
 from cairn.sources import cases, staff_load, taxi
 from tests.helpers import binary_line_table, line_table
 
@@ -81,11 +84,27 @@ def test_case_jobs_match_brute_force(spark, sf):
     assert sum(got_months.values()) == sum(got_areas.values())
 
 
-def test_case_parse_round_trip(spark, odd):
-    parsed = cases.parse_case_lines(read_table(spark, odd, "case_lines"))
-    typed = cases.typed_cases(parsed).count()
-    quarantined = cases.quarantined_cases(parsed).count()
-    assert typed + quarantined == read_table(spark, odd, "case_lines").filter("line_no <> 1").count()
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (flight_plans.flight_lines_parse, "flight_lines"),
+        (call_plans.taxi_call_lines_parse, "taxi_call_lines"),
+        (case_plans.case_lines_parse, "case_lines"),
+    ],
+)
+def test_parse_jobs_keep_every_line_once(spark, odd, job, table):
+    out = work_dir(spark, "parsed-lines")
+    rows = job(spark, odd, out)
+    quarantine = spark.read.parquet(f"{out}/outcome=quarantine")
+    assert quarantine.filter("reason IS NULL OR line_id IS NULL").isEmpty()
+    ids = rows.select("line_id").unionAll(quarantine.select("line_id"))
+    body = read_table(spark, odd, table).filter("line_no <> 1").select("line_id")
+    assert ids.exceptAll(body).isEmpty() and body.exceptAll(ids).isEmpty()
+    before = rows.count()
+    assert job(spark, odd, out).count() == before  # written again over the same folder
+
+
+def test_transcoded_lines_round_trip(spark, odd):
     transcoded = case_plans.case_lines_transcode(spark, odd)
     for r in transcoded.filter(~F.col("text").contains("�")).limit(50).collect():
         assert r["text"].encode("euc_kr").decode("euc_kr") == r["text"]
