@@ -5,12 +5,18 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
 from array import array
+from collections.abc import Callable
 
 #: A run of white space with the word after it.  Byte-level BPE never joins
 #: characters across the start of such a run, so texts can be encoded run by run.
 #: (\x1c-\x1f count as white space in Python but not for the tokenizer.)
 _UNIT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: Byte-level vocabularies write a byte as the Latin-1 character of its value if that is
+#: printable, and the others in order as the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_NAMES = {byte: 256 + i for i, byte in enumerate(_UNPRINTABLE)}
 #: Words remembered per worker, in each of two generations.
 _REMEMBERED = 600_000
 #: Words longer than this are encoded anew each time.
@@ -24,24 +30,30 @@ class _UnevenSpaces(Exception):
 class _Words(dict):
     """Ids of words as split at spaces: " word" for each, or "\\nword" at a line's start."""
 
-    def __init__(self, encode, older: dict[str, bytes]):
+    def __init__(self, encode: Callable[[str], bytes], encode_letters: Callable[[str], bytes], older: dict[str, bytes]):
         super().__init__()
-        self.encode, self.older = encode, older
-        self.marks = {mark: encode(mark) for mark in ".,;:"}
+        self.encode, self.encode_letters, self.older = encode, encode_letters, older
+        self.marks: dict[str, bytes] = {}  # ids of the marks behind words
 
     def __missing__(self, word: str) -> bytes:
         if (ids := self.older.get(word)) is None:
-            start = word[1:2] if word[:1] == "\n" else word[:1]
-            if not start or start.isspace():
-                raise _UnevenSpaces
-            if word[-1] in self.marks and word[:-1].isalpha():  # letters and marks are never joined
-                ids = self[word[:-1]] + self.marks[word[-1]]
-            else:
-                ids = self.encode(word if word[0] == "\n" else f" {word}")
+            ids = self.encode_letters(word) if word.isalpha() else self._mixed(word)
         if len(word) <= _LONGEST:
             self[word] = ids
         return ids
 
+    def _mixed(self, word: str) -> bytes:
+        start = word[1:2] if word[:1] == "\n" else word[:1]
+        if not start or start.isspace():
+            raise _UnevenSpaces
+        letters = word.rstrip(string.punctuation)
+        if not letters.isalpha():
+            return self.encode(word if word[0] == "\n" else f" {word}")
+        marks = word[len(letters) :]  # never joined with letters
+        if marks not in self.marks:
+            self.marks[marks] = self.encode(marks)
+        return self[letters] + self.marks[marks]
+
 
 class Encoder:
     """Encodes texts with a byte-level BPE file of the ``tokenizers`` library.
@@ -57,20 +69,27 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._words = _Words(self._ids, {})
+        self._tokenize = self._tokenizer.model.tokenize
+        self._plain = self._tokenizer.normalizer is None
+        self._words = _Words(self._ids, self._letter_ids, {})
 
     def _ids(self, text: str) -> bytes:
-        if text[0] == " " and text.isascii() and text[1:].isalpha():
-            # one word, so there is nothing to split; byte-level vocabularies write the space as Ġ
-            return array("I", [token.id for token in self._tokenizer.model.tokenize(f"Ġ{text[1:]}")]).tobytes()
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _letter_ids(self, word: str) -> bytes:
+        """Ids of a space and a word of letters, which the tokenizer wouldn't split."""
+        if not word.isascii():
+            if not self._plain:
+                return self._ids(f" {word}")
+            word = word.encode().decode("latin-1").translate(_BYTE_NAMES)
+        return array("I", [token.id for token in self._tokenize(f"Ġ{word}")]).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; none for a missing or empty one."""
         if not text:
             return b""
         if len(self._words) > _REMEMBERED:
-            self._words = _Words(self._ids, dict(self._words))
+            self._words = _Words(self._ids, self._letter_ids, dict(self._words))
         first, *words = text.replace("\n", " \n").split(" ")
         try:
             return (self._ids(first) if first else b"") + b"".join(map(self._words.__getitem__, words))
