@@ -265,6 +265,16 @@ def test_shards_fit_and_lose_nothing(spark, docs, texts, folder):
     assert {r.shard: r.n for r in sizes} == {r.shard: r.n_bytes for r in directory}
 
 
+def test_shards_of_long_texts_split_until_they_fit(spark, folder):
+    long = spark.range(600).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 3000).alias("text"))
+    same = spark.range(3).select(F.lit(-1).cast("long").alias("doc_id"), F.repeat(F.lit("y"), 3000).alias("text"))
+    directory = sharding.write_shards(long.unionByName(same), folder, 5000)
+    rows = spark.read.parquet(folder + "/shards").select("shard", "row.doc_id").collect()
+    assert sorted(r.doc_id for r in rows) == [-1] * 3 + list(range(600))
+    assert sorted(Counter(r.shard for r in rows).values()) == [1] * 600 + [3]
+    assert {r.shard: r.n_rows for r in directory.collect()} == Counter(r.shard for r in rows)
+
+
 def test_test_items_are_found_inside_long_texts(spark, docs):
     item = prose(70, 40)
     changed = " ".join("zz" if i == 20 else w for i, w in enumerate(item.replace("on", "ON").split()))
