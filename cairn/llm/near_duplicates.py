@@ -5,7 +5,8 @@ form a class, and one of each class goes on.  The forest holds several trees; ea
 sorts all documents by a MinHash signature of its own, so that similar sets lie side
 by side and share a long prefix.  Documents that share a prefix are one region.
 Regions that share a document are joined, and where the result is large, it is cut anew
-along longer prefixes.  In what is left, whole sets decide.
+along longer prefixes, in so many more trees that similar documents stay together as
+surely as before.  In what is left, whole sets decide.
 
 No task holds a large region whole.  Its documents are dealt into blocks, each with the
 region's smallest document beside them.  Near copies of one text reach that document
@@ -14,6 +15,7 @@ within their own block; only what doesn't is compared with the other blocks as w
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -57,43 +59,61 @@ def hash_sequence(hashes: np.ndarray) -> int:
     return value
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    random = np.random.default_rng(7)
-    factors = (random.integers(0, 2**31, TREES * MOST_DEPTH) * 2 + 1).astype(np.uint32)
-    shifts = random.integers(0, 2**32, TREES * MOST_DEPTH).astype(np.uint32)
-    for batch in batches:
-        for part in text_slices(batch, "text", 1 << 20):
-            sets = shingle_sets(part["text"])
-            sizes = np.array([len(s) for s in sets])
-            full = np.flatnonzero(sizes)
-            signatures = np.zeros((len(sets), TREES * MOST_DEPTH), ">u4")
-            sums = np.zeros((2, len(sets)), np.uint64)
-            if len(full):
-                shingles = np.concatenate(sets)
-                starts = (np.cumsum(sizes) - sizes)[full]
-                short = (shingles >> np.uint64(32)).astype(np.uint32)
-                for i, (factor, shift) in enumerate(zip(factors, shifts)):
-                    signatures[full, i] = np.minimum.reduceat(short * factor + shift, starts)
-                sums[0, full] = np.add.reduceat(shingles, starts)
-                sums[1, full] = np.add.reduceat(mix(shingles), starts)
-            columns = [part["doc_id"], sizes, sums[0].view(np.int64), sums[1].view(np.int64), [row.tobytes() for row in signatures]]
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, _SKETCH.types)], schema=_SKETCH)
-
-
-def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From documents in one tree's order: each tied to the smallest one that shares its prefix, for each depth."""
+def trees_for(depth: int, per_cent: int) -> int:
+    """Trees in which documents at the threshold share a prefix of ``depth`` as surely as one of the least depth in ``TREES``."""
+    alike = min(per_cent, 99) / 100
+    return math.ceil(TREES * math.log1p(-(alike**LEAST_DEPTH)) / math.log1p(-(alike**depth)))
+
+
+def _sketcher(trees: int, depth: int):
+    """Sizes and sums of the shingle sets, and ``depth`` MinHash values for each tree."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([depth, 7])
+        factors = (random.integers(0, 2**31, trees * depth) * 2 + 1).astype(np.uint32)
+        shifts = random.integers(0, 2**32, trees * depth).astype(np.uint32)
+        for batch in batches:
+            for part in text_slices(batch, "text", 1 << 20):
+                sets = shingle_sets(part["text"])
+                sizes = np.array([len(s) for s in sets])
+                full = np.flatnonzero(sizes)
+                signatures = np.zeros((len(sets), trees * depth), ">u4")
+                sums = np.zeros((2, len(sets)), np.uint64)
+                if len(full):
+                    shingles = np.concatenate(sets)
+                    starts = (np.cumsum(sizes) - sizes)[full]
+                    short = (shingles >> np.uint64(32)).astype(np.uint32)
+                    for i, (factor, shift) in enumerate(zip(factors, shifts)):
+                        signatures[full, i] = np.minimum.reduceat(short * factor + shift, starts)
+                    sums[0, full] = np.add.reduceat(shingles, starts)
+                    sums[1, full] = np.add.reduceat(mix(shingles), starts)
+                columns = [part["doc_id"], sizes, sums[0].view(np.int64), sums[1].view(np.int64), [row.tobytes() for row in signatures]]
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, _SKETCH.types)], schema=_SKETCH)
+
+    return sketch
+
+
+def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From documents in the order of their prefixes: each tied to the smallest one that shares its prefix."""
     rows = pa.Table.from_batches(batches)
     if not rows.num_rows:
         return
     docs = rows["doc_id"].to_numpy()
     keys = np.frombuffer(b"".join(rows["key"].to_pylist()), np.uint8).reshape(len(docs), -1)
-    changes = keys[1:] != keys[:-1]
-    shared = np.where(changes.any(axis=1), changes.argmax(axis=1), keys.shape[1])  # bytes in common with the one before
-    for depth in range(LEAST_DEPTH, MOST_DEPTH + 1):
-        starts = np.flatnonzero(np.concatenate(([True], shared < 1 + 4 * depth)))  # a byte for the tree, 4 for each value
-        least = np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.append(starts, len(docs))))
-        tied = docs != least
-        yield pa.RecordBatch.from_arrays([pa.array(docs[tied]), pa.array(least[tied]), pa.array(np.full(tied.sum(), depth, np.int32))], names=["a", "b", "depth"])
+    starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1))))
+    least = np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.append(starts, len(docs))))
+    tied = docs != least
+    yield pa.RecordBatch.from_arrays([pa.array(docs[tied]), pa.array(least[tied])], names=["a", "b"])
+
+
+def _regions(sketches: DataFrame, trees: int, depth: int, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``node``, region (depth and smallest node) and the region's count, for documents that share a prefix with others."""
+    width = 4 * depth
+    prefixes = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: F.substring("signature", tree * width + 1, F.lit(width)))
+    forest = sketches.select("doc_id", F.explode(prefixes).alias("key")).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    found = store(connected_components(forest.mapInArrow(_ties, "a long, b long")), f"found-{depth}")
+    sizes = found.groupBy("component").count()
+    return store(found.join(sizes, "component").select("node", F.struct(F.lit(depth).alias("depth"), "component").alias("region"), "count"), f"regions-{depth}")
 
 
 def _linker(per_cent: int):
@@ -169,30 +189,21 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
     at = work_dir(spark, "near-duplicates")
     store = lambda df, name: (df.write.parquet(f"{at}/{name}"), spark.read.parquet(f"{at}/{name}"))[1]
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = store(texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_a long, set_b long, signature binary"), "sketches")
+    sketch = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
+    sketches = store(texts.mapInArrow(_sketcher(TREES, LEAST_DEPTH), sketch), "sketches")
 
     same = ["n_shingles", "set_a", "set_b"]
     classes = store(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("representative")), "classes")
     chosen = sketches.where("n_shingles > 0").join(classes.select(F.col("representative").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
-    width = 4 * MOST_DEPTH
-    trees = F.explode(F.array(*[F.concat(F.lit(bytes([t])), F.substring("signature", 1 + t * width, width)) for t in range(TREES)]))
-    forest = chosen.select("doc_id", trees.alias("key")).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    ties = store(forest.mapInArrow(_regions, "a long, b long, depth int").groupBy("a", "b").agg(F.max("depth").alias("depth")), "ties")
-
-    regions, large, depth = None, None, LEAST_DEPTH
-    while True:
-        found = connected_components(ties.where(F.col("depth") >= depth) if large is None else large)
-        found = store(found, f"regions-{depth}")
-        sizes = store(found.groupBy("component").count(), f"sizes-{depth}")
-        fits = F.col("count") <= (REGION_SIZE if depth < MOST_DEPTH else 2**62)
-        small = found.join(sizes.where(fits), "component").select("node", F.struct(F.lit(depth).alias("depth"), "component").alias("region"), F.ceil(F.col("count") / BLOCK_SIZE).alias("blocks"))
-        regions = small if regions is None else regions.unionByName(small)
-        if sizes.where(~fits).isEmpty():
-            break
-        depth += 1
-        inside = found.join(sizes.where(~fits), "component").select(F.col("node").alias("a"))
-        large = ties.where(F.col("depth") >= depth).join(inside, "a", "left_semi").select("a", "b")
+    regions = _regions(chosen, TREES, LEAST_DEPTH, store)
+    large = F.col("count") > REGION_SIZE
+    inside = regions.where(large).select(F.col("node").alias("doc_id"))
+    if not inside.isEmpty():
+        trees = trees_for(MOST_DEPTH, per_cent)
+        again = store(texts.join(inside, "doc_id", "left_semi").mapInArrow(_sketcher(trees, MOST_DEPTH), sketch), "sketches-of-large").where("n_shingles > 0")
+        regions = regions.where(~large).unionByName(_regions(again, trees, MOST_DEPTH, store))
+    regions = regions.select("node", "region", F.ceil(F.col("count") / BLOCK_SIZE).alias("blocks"))
     labels = _link_regions(store(regions, "regions"), texts, per_cent, store)
 
     labelled = store(classes.join(labels.withColumnRenamed("node", "representative"), "representative", "left").select(*same, F.coalesce("component", "representative").alias("component_id")), "labelled")

@@ -255,6 +255,16 @@ def test_near_duplicates_equal_brute_force(spark, docs, texts, block_size, monke
     assert unnamed.kept and unnamed.component_id is None
 
 
+def test_pairs_at_the_threshold_are_found_in_large_regions(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "REGION_SIZE", 1)
+    rows = []
+    for i in range(0, 600, 2):  # 175 of 217 shingles in common
+        text = prose(1000 + i, 200).split()
+        rows += [(i, " ".join(text)), (i + 1, " ".join(text[:-21] + [f"new{k}" for k in range(21)]))]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_shards_fit_and_lose_nothing(spark, docs, texts, folder):
     many = docs.unionByName(spark.range(1000, 1400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 100).alias("text"), *[F.lit(None).cast(t).alias(c) for c, t in docs.dtypes[2:]]))
     directory = sharding.write_shards(many, folder, 5000).collect()
