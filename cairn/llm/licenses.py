@@ -11,10 +11,12 @@ Everything is DataFrame operations and Spark's own machine learning.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Notices as projects and pages print them, by family.
@@ -64,13 +66,31 @@ OTHER_SENSES = (
     "You may use this room under the terms of the house.",
     "Poets take license with the truth, and so do painters.",
 )
-#: Each template has one of these words, so a paragraph without any is no notice.
-CUES = ("licen", "rights reserved", "permission is hereby granted", "redistribution and use")
+#: Share of a template that a notice repeats at least.
+LEAST_OVERLAP = 0.6
 FEATURES = 1 << 12
 #: Paragraphs of the corpus that the classifier learns as unknown, at most.
 CORPUS_SAMPLE = 2000
 
 
+def cues(least_overlap: float) -> list[str]:
+    """Words of which each text has one that repeats ``least_overlap`` of a template.
+
+    Long words of a template are taken until the rest of its terms is too small a share.
+    """
+    found = set()
+    for template in (text for texts in TEMPLATES.values() for text in texts):
+        words = [word for word in re.split(r"[^a-z0-9.-]+|[.](?!\d)", template.lower()) if word]
+        terms = {(word,) for word in words} | set(zip(words, words[1:]))
+        left = [term for term in terms if found.isdisjoint(term)]
+        for word in sorted(set(words), key=lambda word: (-len(word), word)):
+            if len(left) < least_overlap * len(terms):
+                break
+            found.add(word)
+            left = [term for term in left if word not in term]
+    return sorted(found)
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.](?!\d)"), lambda word: word != "")
 
@@ -110,28 +130,47 @@ def train(docs: DataFrame) -> tuple[LogisticRegressionModel, list[str], float]:
     return model, families, max(0.5, reached or 0.0)
 
 
-def _has_cue(text: Column) -> Column:
+def _has_cue(text: Column, least_overlap: float = LEAST_OVERLAP) -> Column:
     lower, found = F.lower(text), F.lit(False)
-    for cue in CUES:
+    for cue in cues(least_overlap):
         found = found | F.contains(lower, F.lit(cue))
     return found
 
 
-def find_licenses(docs: DataFrame, least_overlap: float = 0.6) -> DataFrame:
-    """Licence notices in ``docs`` (doc_id, text), a row for each paragraph that holds one.
+def _paragraphs(docs: DataFrame) -> DataFrame:
+    """``start``, the first line's number, and ``lines`` of each run of lines without a blank one."""
+    lines = docs.select("doc_id", F.explode(F.array(F.split("text", "\n"))).alias("all"))
+    solid = lambda i: F.coalesce(F.get("all", i).rlike(r"\S"), F.lit(False))
+    numbers = F.sequence(F.lit(0), F.size("all") - 1)
+    firsts = F.filter(numbers, lambda i: solid(i) & ~solid(i - 1))
+    lasts = F.filter(numbers, lambda i: solid(i) & ~solid(i + 1))
+    runs = F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("start"), F.slice("all", a + 1, b - a + 1).alias("lines")))
+    return lines.select("doc_id", F.inline(runs))
+
+
+def find_licenses(docs: DataFrame, least_overlap: float = LEAST_OVERLAP) -> DataFrame:
+    """Licence notices in ``docs`` (doc_id, text), a row for each one.
 
-    A paragraph is a line.  Returns doc_id, paragraph (from 0), family, probability and
-    overlap: the share of a template's words and word pairs that the paragraph repeats,
-    for the family's nearest template.
+    A notice is a line, or lines up to a blank one that hold it only together.  Returns
+    doc_id, paragraph (the number of its first line, from 0), family, probability and
+    overlap: the share of a template's words and word pairs that it repeats, for the
+    family's nearest template.
     """
     spark = docs.sparkSession
     model, families, least = train(docs)
-    lines = docs.where(_has_cue(F.col("text"))).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    scored = model.transform(_features(_with_terms(lines.where(_has_cue(F.col("line"))), "line")))
+    has_cue = lambda text: _has_cue(text, least_overlap)
+    paragraphs = _paragraphs(docs.where(has_cue(F.col("text")))).where(has_cue(F.concat_ws(" ", "lines")))
+    joined = F.when(F.size("lines") > 1, F.array(F.concat_ws(" ", "lines"))).otherwise(F.array().cast("array<string>"))
+    lines = paragraphs.select("doc_id", "start", F.xxhash64("lines").alias("run"), F.size("lines").alias("n_lines"), F.posexplode(F.concat("lines", joined)).alias("at", "line"))
+    scored = model.transform(_features(_with_terms(lines.where(has_cue(F.col("line"))), "line")))
     family = F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1)
-    scored = scored.select("doc_id", "paragraph", "terms", family.alias("family"), F.array_max(vector_to_array("probability")).alias("probability"))
+    scored = scored.select("doc_id", "start", "run", "n_lines", "at", "terms", family.alias("family"), F.array_max(vector_to_array("probability")).alias("probability"))
     templates = spark.createDataFrame([(family, text) for family, texts in TEMPLATES.items() for text in texts], "family string, template string")
     templates = _with_terms(templates, "template").groupBy("family").agg(F.collect_list("terms").alias("templates"))
     likely = scored.where((F.col("family") != "unknown") & (F.col("probability") > least)).join(F.broadcast(templates), "family")
     overlap = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect("terms", t)) / F.size(F.array_distinct(t))))
-    return likely.select("doc_id", "paragraph", "family", "probability", overlap.alias("overlap")).where(F.col("overlap") >= least_overlap)
+    found = likely.withColumn("overlap", overlap).where(F.col("overlap") >= least_overlap)
+    alone = F.col("at") < F.col("n_lines")
+    known = F.max(alone).over(Window.partitionBy("doc_id", "start", "run", "family"))
+    found = found.withColumn("known", known).where(alone | ~F.col("known"))
+    return found.select("doc_id", (F.col("start") + F.when(alone, F.col("at")).otherwise(0)).alias("paragraph"), "family", "probability", "overlap")

@@ -219,6 +219,22 @@ def test_license_notices_are_told_from_other_senses(spark, docs):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(30, 1, "mit"), (31, 0, "apache"), (32, 0, "gpl"), (34, 0, "all-rights-reserved")}
 
 
+def test_wrapped_and_short_license_notices_are_found(spark, docs):
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    rows = [(50, prose(3, 20) + "\n \n" + gpl + "\n\n" + prose(4, 20)), (51, bsd), (52, "Released under CC BY-SA 4.0."), (53, "This work is dedicated to the public domain under CC0.")]
+    found = licenses.find_licenses(docs.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id long, text string"))).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(50, 2, "gpl"), (51, 0, "bsd"), (52, 0, "cc-by-sa"), (53, 0, "public-domain")}
+
+
+def test_no_notice_is_without_a_cue():
+    for template in (text for texts in licenses.TEMPLATES.values() for text in texts):
+        words = [w for w in re.split(r"[^a-z0-9.-]+|[.](?!\d)", template.lower()) if w]
+        terms = {*words, *zip(words, words[1:])}
+        left = [t for t in terms if not any(c in (t if isinstance(t, tuple) else (t,)) for c in licenses.cues(0.6))]
+        assert len(left) < 0.6 * len(terms)
+
+
 def shingles(text):
     words = words_of(text)
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) > 4 else {tuple(words)} - {()}
