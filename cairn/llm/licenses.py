@@ -172,5 +172,7 @@ def find_licenses(docs: DataFrame, least_overlap: float = LEAST_OVERLAP) -> Data
     found = likely.withColumn("overlap", overlap).where(F.col("overlap") >= least_overlap)
     alone = F.col("at") < F.col("n_lines")
     known = F.max(alone).over(Window.partitionBy("doc_id", "start", "run", "family"))
-    found = found.withColumn("known", known).where(alone | ~F.col("known"))
+    nearest = F.max(F.when(alone, F.col("overlap"))).over(Window.partitionBy("doc_id", "start", "run"))
+    found = found.withColumns({"known": known, "nearest": F.coalesce(nearest, F.lit(0.0))})
+    found = found.where(alone | (~F.col("known") & (F.col("overlap") >= F.col("nearest"))))
     return found.select("doc_id", (F.col("start") + F.when(alone, F.col("at")).otherwise(0)).alias("paragraph"), "family", "probability", "overlap")
