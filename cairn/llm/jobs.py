@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import archives, decontamination, licenses, near_duplicates, packing, quality, records, rollups, scoring, sharding
+from cairn.llm import archives, decontamination, divergence, hard_negatives, languages, licenses, near_duplicates, packing, quality, records, rollups, scoring, sharding
 from cairn.llm.tokens import tokenizer_file
 from cairn.session import read_table, work_dir
 
@@ -84,3 +84,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = directory.select("shard", "depth", F.col("n_bytes").alias("shard_bytes")).distinct()
     placed = spark.read.parquet(f"{path}/shards").select("row.doc_id", F.coalesce(F.octet_length("row.text"), F.lit(0)).alias("text_bytes"), "shard")
     return placed.join(shards, "shard").select("doc_id", "shard", "depth", "text_bytes", "shard_bytes")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, against all of them."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), label.alias("label"))
+    return hard_negatives.hard_negatives(rows.withColumn("anchor", F.col("id") % 100 == 0))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in vocabulary, over all documents."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the language of all documents, having learnt from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents")
+    named = languages.name_languages(docs, languages.learn_languages(docs.where(~held_out)))
+    return named.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("nearest").alias("lang_pred"), "score", "language")
