@@ -199,7 +199,7 @@ def hard_negatives(rows: DataFrame, scale: int = 256, positives: int = 5, negati
     chunk = F.pmod(F.xxhash64("anchor"), F.lit(chunks))
     tiles = blocks.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<long>"))).groupBy("block", "chunk")
     # one number for each BLOCK_ROWS rows
-    numbers = F.split(F.lit(",".join(str(row.block) for row in blocks.select("block").collect())), ",").cast("array<long>")
+    numbers = F.array_remove(F.split(F.lit(",".join(str(row.block) for row in blocks.select("block").collect())), ","), "").cast("array<long>")
 
     def searched(searching: DataFrame, find: Callable, schema: str) -> DataFrame:
         everywhere = searching.withColumns({"chunk": chunk, "block": F.explode(numbers)})
