@@ -11,8 +11,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.session import read_table, reliable_checkpoint, work_dir
+from cairn.session import reliable_checkpoint, work_dir
 from cairn.sources import flights as fl
+from cairn.sources.lines import read_line_files, read_lines
 from cairn.sources.sinks import (
     read_key_value_text,
     write_key_value_text,
@@ -24,8 +25,9 @@ _KEYS = [("year", "int"), ("month", "int")]
 _VALUE = ("delayed", "long")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flight_lines")
+def flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all flight files, from a table or a folder of text files."""
+    return read_lines(spark, data_dir, "flight_lines")
 
 
 def run_delay_count_job(
@@ -46,13 +48,13 @@ def run_delay_count_job(
 def flight_departure_delays(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Flights that left late (departure delay > 0), per year and month."""
     out = output_path or work_dir(spark, "departure_delays")
-    return run_delay_count_job(spark, "departure", _lines(spark, data_dir), out)
+    return run_delay_count_job(spark, "departure", flight_lines(spark, data_dir), out)
 
 
 def flight_arrival_delays(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Flights that arrived late (arrival delay > 0), per year and month."""
     out = output_path or work_dir(spark, "arrival_delays")
-    return run_delay_count_job(spark, "arrival", _lines(spark, data_dir), out)
+    return run_delay_count_job(spark, "arrival", flight_lines(spark, data_dir), out)
 
 
 def flight_delay_count_job(
@@ -62,7 +64,7 @@ def flight_delay_count_job(
     if work_type not in fl.DELAY_FIELD:
         raise ValueError(f"work type must be 'departure' or 'arrival', got {work_type!r}")
     out = output_path or work_dir(spark, f"{work_type}_delay_count")
-    return run_delay_count_job(spark, work_type, _lines(spark, data_dir), out)
+    return run_delay_count_job(spark, work_type, flight_lines(spark, data_dir), out)
 
 
 def flight_status_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def flight_status_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     table, so the counters agree with the monthly counts by construction and
     stay exact when tasks are retried (unlike accumulators in a map stage).
     """
-    classes = reliable_checkpoint(fl.monthly_class_counts(fl.valid_flights(_lines(spark, data_dir))))
+    classes = reliable_checkpoint(fl.monthly_class_counts(fl.valid_flights(flight_lines(spark, data_dir))))
     return fl.status_counters(classes)
 
 
@@ -81,7 +83,7 @@ def flight_delays_both(spark: SparkSession, data_dir: str, output_path: str | No
     """Departure and arrival monthly delay counts from one read of the input,
     written to the named outputs ``kind=departure`` and ``kind=arrival``."""
     out = output_path or work_dir(spark, "delays_by_kind")
-    counts = fl.delays_by_kind(fl.valid_flights(_lines(spark, data_dir)))
+    counts = fl.delays_by_kind(fl.valid_flights(flight_lines(spark, data_dir)))
     write_named_key_value_text(counts, "kind", ["year", "month"], "delayed", out)
     back = read_key_value_text(spark, out, _KEYS, _VALUE)
     return back.select(F.col("kind").cast("string"), "year", "month", "delayed")
@@ -90,23 +92,24 @@ def flight_delays_both(spark: SparkSession, data_dir: str, output_path: str | No
 def flight_delays_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid flights and delayed departures and arrivals per carrier, year and
     month: the delay-count job keyed by the airline as well."""
-    return fl.carrier_monthly_delays(fl.valid_flights(_lines(spark, data_dir)))
+    return fl.carrier_monthly_delays(fl.valid_flights(flight_lines(spark, data_dir)))
 
 
 def flight_lines_parse(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Typed flight rows written as a table, invalid lines written with their
     reason to ``<output>/outcome=quarantine``.  Returns the typed rows read back."""
     out = output_path or work_dir(spark, "flight_rows")
-    return write_parsed_lines(fl.parse_flight_lines(_lines(spark, data_dir)), fl.FLIGHT_COLUMNS, out)
+    return write_parsed_lines(fl.parse_flight_lines(flight_lines(spark, data_dir)), fl.FLIGHT_COLUMNS, out)
 
 
 def main(argv: list[str]) -> int:
-    """``python -m cairn.plans.flights WORK_TYPE INPUT_TABLE OUTPUT_FOLDER``.
+    """``python -m cairn.plans.flights WORK_TYPE INPUT OUTPUT_FOLDER``, where INPUT is
+    a line table (a path ending in ``.parquet``) or a folder of text files.
 
     Returns 0 on success and 1 on any failure, including a bad work type.
     """
     if len(argv) != 3:
-        print("usage: WORK_TYPE INPUT_TABLE OUTPUT_FOLDER", file=sys.stderr)
+        print("usage: WORK_TYPE INPUT OUTPUT_FOLDER", file=sys.stderr)
         return 1
     work_type, input_path, output_path = argv
     if work_type not in fl.DELAY_FIELD:
@@ -114,7 +117,8 @@ def main(argv: list[str]) -> int:
         return 1
     spark = SparkSession.builder.appName(f"delay-count-{work_type}").getOrCreate()
     try:
-        run_delay_count_job(spark, work_type, spark.read.parquet(input_path), output_path)
+        lines = spark.read.parquet(input_path) if input_path.endswith(".parquet") else read_line_files(spark, input_path)
+        run_delay_count_job(spark, work_type, lines, output_path)
     except Exception as exc:  # report any stage failure as a failed job
         print(f"delay count failed: {exc}", file=sys.stderr)
         return 1

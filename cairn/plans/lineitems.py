@@ -9,7 +9,7 @@ adaptive skew handling when one key holds a large share of the rows.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +56,12 @@ def lineitem_check_number_bounds(
     """
 
     def too_large(name: str, p: int, s: int) -> Column:
-        most = Decimal(10**p - 1).scaleb(-s)
-        exact = F.col(name).cast("string").try_cast("decimal(38,18)")  # NULL from 10^20 up
-        fits = F.coalesce(F.abs(F.round(exact, s)) <= F.lit(str(most)).cast("decimal(38,18)"), F.lit(False))
+        with localcontext(prec=38):
+            most = Decimal(10**p - 1).scaleb(-s)
+        # room for all digits before the point; NULL where a value has more
+        number = f"decimal(38,{min(18, 38 - (p - s)) if s <= 18 else s})"
+        exact = F.col(name).cast("string").try_cast(number)
+        fits = F.coalesce(F.abs(F.round(exact, s)) <= F.lit(str(most)).cast(number), F.lit(False))
         found = F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), F.lit(float(most)).alias("max_value"))
         return F.when(F.col(name).isNotNull() & ~fits, found)
 

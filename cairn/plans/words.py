@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.session import read_table, reliable_checkpoint, work_dir
+from cairn.sources.lines import read_lines
 from cairn.sources.sinks import write_key_value_text
 
 # Token separators: runs of space, tab, newline, carriage return and form feed.
@@ -30,7 +31,7 @@ def count_words(lines: DataFrame, text_col: str = "line") -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Occurrences of every token of the word files, written as 'word<TAB>n'."""
-    result = reliable_checkpoint(count_words(read_table(spark, data_dir, "word_lines")))
+    result = reliable_checkpoint(count_words(read_lines(spark, data_dir, "word_lines")))
     write_key_value_text(result, ["word"], "occurrences", output_path or work_dir(spark, "word_count"))
     return result
 

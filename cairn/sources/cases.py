@@ -13,7 +13,7 @@ from cairn.sources.encodings import decode_euc_kr
 from cairn.sources.lines import body_lines, field, first_failure, split_every_comma, with_fields
 
 MIN_FIELDS = 14
-_DATE_PARTS = r"^([0-9]+)-([0-9]+)-([0-9]+)$"
+_DATE_PARTS = r"^([0-9]+)-([0-9]+)-([0-9]+)\z"
 # 0-based positions of the text fields kept by the parse.
 TEXT_FIELDS = {"area": 5, "travel": 6, "contact": 7, "status": 9, "registered": 11, "modified": 12, "exposure": 13}
 

@@ -8,9 +8,12 @@ file header is simply ``line_no = 1``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.session import read_table, reliable_checkpoint
+
 # An integer as the jobs accept it: an optional minus sign, then ASCII digits.
 INTEGER_TEXT = r"^-?[0-9]+\z"
 # A non-negative integer: ASCII digits only.
@@ -81,27 +84,37 @@ def first_failure(*checks: tuple[Column, str]) -> Column:
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Read every text file under ``path`` as a line table.
 
-    Lines keep their order inside a file: a file split into several blocks is
-    read block by block, and ``monotonically_increasing_id`` grows within each
-    block, so (block start, id) orders the lines.  ``line_no`` is then the
-    position within the file, and ``line_id`` the position in (file, line) order
-    over all files, so ids are unique and dense.  The lines are checkpointed first, so the numbering and the ids refer
-    to one fixed reading of the files.
+    ``line_no`` is the position within the file, and ``line_id`` the position in
+    (file, line) order over all files, so ids are unique and dense.  Nothing is
+    sorted: Spark reads a file in blocks, and the lines of a block come one after
+    another, so a line's place is its distance from the block's first line plus the
+    lines of all blocks before.  Only the table of blocks, with a row for each, is put
+    in order.  The lines are stored first, so that both passes see the same blocks.
     """
-    from cairn.operators.numbering import number_rows
-    from cairn.session import reliable_checkpoint
-
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
+    raw = reliable_checkpoint(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_pos"),
+            F.col("value").alias("line"),
+        )
     )
-    raw = reliable_checkpoint(raw)
-    numbered = number_rows(raw, ["file_name", "_block", "_pos"], group_cols=["file_name"])
-    return numbered.select(
-        F.col("_rn").alias("line_id"),
-        "file_name",
-        F.col("_group_rn").alias("line_no"),
-        "line",
+    blocks = raw.groupBy("_path", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = "coalesce(sum(_n) OVER ({} ORDER BY _path, _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    placed = blocks.select("_path", "_block", "_first", F.expr(before.format("")).alias("_in_all"), F.expr(before.format("PARTITION BY _path")).alias("_in_file"))
+    within = F.col("_pos") - F.col("_first") + 1
+    return raw.join(placed, ["_path", "_block"]).select(
+        (F.col("_in_all") + within).alias("line_id"), "file_name", (F.col("_in_file") + within).alias("line_no"), "line"
     )
+
+
+def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The line table ``<data_dir>/<name>.parquet`` or, where there is none, the lines
+    of all text files in the folder ``<data_dir>/<name>``."""
+    try:
+        return read_table(spark, data_dir, name)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_line_files(spark, f"{data_dir.rstrip('/')}/{name}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cairn.plans import board, staff_changes
 from cairn.session import read_table
-from cairn.streaming import running, sessions
+from cairn.streaming import running, session_changes, sessions
 from cairn.streaming.common import file_stream
 from tests.compare import assert_matches_sql
 
@@ -150,3 +150,43 @@ def test_late_events_widen_and_merge_sessions(spark):
     assert rounds > 2  # the late event's stretch had to grow to reach the ends of a's session
     closed = sessions.closed_sessions(spark, f"{root}/s").collect()
     assert [r["client_id"] for r in closed] == ["b"]
+
+
+def test_session_changes_survive_restarts_inside_a_week(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="cairn-stream-")
+    staging, source = os.path.join(root, "staging"), os.path.join(root, "source")
+    schema = _split_hits(spark, data, staging, 3)
+    _publish_parts(staging, source)
+    for part in range(3):  # each run sees one more file; two weeks are cut in the middle
+        hits = file_stream(spark, source, schema, name_glob=f"hits_00[0-{part}]*")
+        session_changes.start_session_changes(hits, f"{root}/c", f"{root}/ck").awaitTermination()
+    assert spark.read.parquet(f"{root}/c/hits").select("batch_id").distinct().count() == 3
+    feed = session_changes.session_changes(spark, f"{root}/c")
+    assert_matches_sql(feed, session_changes.BOARD_HIT_SESSION_CHANGES_SQL, data)
+    latest = feed.groupBy("client_id", "session_start").agg(F.max_by(F.struct("change_kind", "session_end", "events", "posts"), "batch_start").alias("s"))
+    standing = latest.where("s.change_kind <> 'removed'").select("client_id", "session_start", "s.session_end", "s.events", "s.posts")
+    assert_matches_sql(standing, sessions.BOARD_HIT_SESSIONS_SQL, data)
+
+
+def test_a_late_hit_takes_back_the_session_it_joins_to_another(spark):
+    import datetime as dt
+
+    # Made-up hits of one client: two sessions 50 minutes apart, and eight days
+    # later a late hit between them, a redelivered one, and a session of its own.
+    start = dt.datetime(2026, 1, 5, 10, tzinfo=dt.timezone.utc)
+    at = lambda minutes: start + dt.timedelta(minutes=minutes)
+    week = 7 * 1440
+    rows = [(1, 7, "a", at(0), at(0)), (2, 8, "a", at(50), at(50)), (3, 7, "a", at(25), at(8 * 1440)), (2, 8, "a", at(50), at(50)), (4, 9, "a", at(week), at(week)), (5, 9, None, at(0), at(0))]
+    root = tempfile.mkdtemp(prefix="cairn-stream-")
+    schema = "hit_id long, seq long, client_id string, ts timestamp, arrived_at timestamp"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/hits")
+    hits = file_stream(spark, f"{root}/hits", spark.read.parquet(f"{root}/hits").schema)
+    session_changes.start_session_changes(hits, f"{root}/c", f"{root}/ck").awaitTermination()
+    feed = session_changes.session_changes(spark, f"{root}/c").withColumns({c: F.unix_seconds(c) for c in ("batch_start", "session_start", "session_end")})
+    zero = int(start.timestamp())
+    got = sorted((r.batch_start - zero + 36000, (r.session_start - zero) // 60, r.change_kind, (r.session_end - zero) // 60, r.events, r.posts) for r in feed.collect())
+    assert got == [
+        (0, 0, "added", 0, 1, 1), (0, 50, "added", 50, 1, 1),
+        (week * 60, 0, "changed", 50, 3, 2), (week * 60, 50, "removed", 50, 1, 1), (week * 60, week, "added", week, 1, 1),
+    ]
