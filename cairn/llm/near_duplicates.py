@@ -1,7 +1,8 @@
 """Near-duplicate documents, found with an LSH forest and confirmed on whole texts.
 
 A document is the set of its distinct five-word shingles.  Documents with equal sets
-form a class, and one of each class goes on.  The forest holds several trees; each
+form a class, and one of each class goes on.  A class is named by the sum of its shingle
+hashes, so rows that share a doc_id but not their text stay apart.  The forest holds several trees; each
 sorts all documents by a MinHash signature of its own, so that similar sets lie side
 by side and share a long prefix.  Documents that share a prefix are one region.
 Regions that share a document are joined, and where the result is large, it is cut anew
@@ -32,7 +33,7 @@ SHINGLE_WORDS = 5
 TREES, LEAST_DEPTH, MOST_DEPTH = 16, 4, 8
 #: Documents of a region from which prefixes get longer, and those compared at a time.
 REGION_SIZE, BLOCK_SIZE = 20_000, 2_000
-_SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("signature", pa.binary())])
+_SKETCH = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("signature", pa.binary())])
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -87,61 +88,78 @@ def _sketcher(trees: int, depth: int):
                         signatures[full, i] = np.minimum.reduceat(short * factor + shift, starts)
                     sums[0, full] = np.add.reduceat(shingles, starts)
                     sums[1, full] = np.add.reduceat(mix(shingles), starts)
-                columns = [part["doc_id"], sizes, sums[0].view(np.int64), sums[1].view(np.int64), [row.tobytes() for row in signatures]]
+                columns = [part["doc_id"], part["text_hash"], sizes, sums[0].view(np.int64), sums[1].view(np.int64), [row.tobytes() for row in signatures]]
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, _SKETCH.types)], schema=_SKETCH)
 
     return sketch
 
 
 def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From documents in the order of their prefixes: each tied to the smallest one that shares its prefix."""
-    rows = pa.Table.from_batches(batches)
-    if not rows.num_rows:
-        return
-    docs = rows["doc_id"].to_numpy()
-    keys = np.frombuffer(b"".join(rows["key"].to_pylist()), np.uint8).reshape(len(docs), -1)
-    starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1))))
-    least = np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.append(starts, len(docs))))
-    tied = docs != least
-    yield pa.RecordBatch.from_arrays([pa.array(docs[tied]), pa.array(least[tied])], names=["a", "b"])
+    """From nodes in the order of their prefixes: each tied to the first one that shares its prefix.
+
+    The first and the last prefix of a partition may go on in its neighbours, so they
+    come with a row of their own (``key``, ``a``).
+    """
+    first = last = None  # prefix and first node
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        nodes, names = batch["node"].to_numpy(), batch["key"].to_pylist()
+        keys = np.frombuffer(b"".join(names), np.uint8).reshape(len(nodes), -1)
+        starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1))))
+        heads = nodes[starts]
+        if last and last[0] == names[0]:
+            heads[0] = last[1]
+        first, last = first or (names[0], heads[0]), (names[-1], heads[-1])
+        least = np.repeat(heads, np.diff(np.append(starts, len(nodes))))
+        tied = nodes != least
+        yield pa.RecordBatch.from_arrays([pa.nulls(int(tied.sum()), pa.binary()), pa.array(nodes[tied]), pa.array(least[tied])], names=["key", "a", "b"])
+    if first:
+        keys, nodes = zip(first, last)
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(nodes, pa.int64()), pa.nulls(2, pa.int64())], names=["key", "a", "b"])
 
 
 def _regions(sketches: DataFrame, trees: int, depth: int, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``node``, region (depth and smallest node) and the region's count, for documents that share a prefix with others."""
     width = 4 * depth
     prefixes = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: F.substring("signature", tree * width + 1, F.lit(width)))
-    forest = sketches.select("doc_id", F.explode(prefixes).alias("key")).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    found = store(connected_components(forest.mapInArrow(_ties, "a long, b long")), f"found-{depth}")
+    forest = sketches.select("node", F.explode(prefixes).alias("key")).repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+    ties = store(forest.mapInArrow(_ties, "key binary, a long, b long"), f"ties-{depth}")
+    across = ties.where("key IS NOT NULL").select("a", F.expr("min(a) OVER (PARTITION BY key)").alias("b"))  # two rows a partition
+    found = store(connected_components(ties.where("key IS NULL").select("a", "b").unionByName(across)), f"found-{depth}")
     sizes = found.groupBy("component").count()
     return store(found.join(sizes, "component").select("node", F.struct(F.lit(depth).alias("depth"), "component").alias("region"), "count"), f"regions-{depth}")
 
 
 def _linker(per_cent: int):
     def link(key: tuple, rows: pa.Table) -> pa.Table:
-        """Smallest document that each one can reach over links between whole sets."""
-        docs = rows["doc_id"].to_numpy()
-        rows = rows.take(np.argsort(docs, kind="stable"))
-        docs = np.sort(docs)
+        """Smallest node that each one can reach over links between whole sets."""
         sets = [s for part in text_slices(rows.combine_chunks().to_batches()[0], "text") for s in shingle_sets(part["text"])]
+        # a row of the same doc_id with another text isn't the node
+        found = {node: s for node, s in zip(rows["node"].to_pylist(), sets) if int(s.sum(dtype=np.uint64).astype(np.int64)) == node}
+        if not found:
+            return pa.table({"node": pa.array([], pa.int64()), "component": pa.array([], pa.int64())})
+        docs = np.array(sorted(found), np.int64)
+        sets = [found[node] for node in docs.tolist()]
         sizes = np.array([len(s) for s in sets])
         shingles, flat = np.unique(np.concatenate(sets), return_inverse=True)
         own = np.split(flat, np.cumsum(sizes)[:-1])
-        label = np.full(len(docs), -1)
+        label, reached = np.zeros(len(docs), np.int64), np.zeros(len(docs), bool)
         left = np.arange(len(docs))  # not reached yet; flat and starts hold their sets
         starts, held = np.cumsum(sizes) - sizes, np.zeros(len(shingles), bool)
         for first in range(len(docs)):
-            if label[first] >= 0:
+            if reached[first]:
                 continue
-            label[first], waiting = docs[first], [first]
+            label[first], reached[first], waiting = docs[first], True, [first]
             while waiting and len(left):
                 at = waiting.pop()
                 held[own[at]] = True
                 both = np.add.reduceat(held[flat], starts)
                 held[own[at]] = False
-                linked = (100 * both >= per_cent * (sizes[left] + sizes[at] - both)) & (label[left] < 0)
+                linked = (100 * both >= per_cent * (sizes[left] + sizes[at] - both)) & ~reached[left]
                 waiting.extend(left[linked].tolist())
-                label[left[linked]] = docs[first]
-                if (unreached := label[left] < 0).sum() < 0.7 * len(left):
+                label[left[linked]], reached[left[linked]] = docs[first], True
+                if (unreached := ~reached[left]).sum() < 0.7 * len(left):
                     left = left[unreached]
                     if len(left):
                         flat = np.concatenate([own[i] for i in left])
@@ -152,18 +170,18 @@ def _linker(per_cent: int):
 
 
 def _link_regions(regions: DataFrame, texts: DataFrame, per_cent: int, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """``node`` and ``component`` for documents linked with a smaller one of their region.
+    """``node`` and ``component`` for nodes linked with a smaller one of their region.
 
-    ``regions``: node, region (with its smallest node as ``component``) and blocks.
+    ``regions``: node, doc_id, region (with its smallest node as ``component``) and blocks.
     """
 
     def compare(dealt: DataFrame, name: str) -> DataFrame:
-        linked = texts.join(dealt.withColumnRenamed("node", "doc_id"), "doc_id").groupBy("region", "block", "part").applyInArrow(_linker(per_cent), "node long, component long")
+        linked = texts.select("doc_id", "text").join(dealt, "doc_id").groupBy("region", "block", "part").applyInArrow(_linker(per_cent), "node long, component long")
         return store(linked.where("node <> component"), name)
 
     every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     own_block = F.array(F.pmod(F.xxhash64("node"), "blocks"))
-    dealt = regions.select("node", "region", F.explode(F.when(F.col("node") == F.col("region.component"), every_block).otherwise(own_block)).alias("block"))
+    dealt = regions.select("node", "doc_id", "region", F.explode(F.when(F.col("node") == F.col("region.component"), every_block).otherwise(own_block)).alias("block"))
     labels = compare(dealt.withColumn("part", F.lit(0).cast("long")), "labels")
 
     apart = F.coalesce("component", "node") != F.col("region.component")
@@ -171,8 +189,8 @@ def _link_regions(regions: DataFrame, texts: DataFrame, per_cent: int, store: Ca
     if rest.isEmpty():
         return labels
     parts = store(rest.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SIZE).alias("parts")), "parts")
-    given = rest.join(parts, "region").select("node", "region", F.explode(every_block).alias("block"), F.pmod(F.xxhash64("node", F.lit(1)), "parts").alias("part"))
-    others = dealt.join(parts, "region").select("node", "region", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    given = rest.join(parts, "region").select("node", "doc_id", "region", F.explode(every_block).alias("block"), F.pmod(F.xxhash64("node", F.lit(1)), "parts").alias("part"))
+    others = dealt.join(parts, "region").select("node", "doc_id", "region", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     again = compare(given.unionByName(others).distinct(), "labels-of-rest")
     return connected_components(labels.unionByName(again).select(F.col("node").alias("a"), F.col("component").alias("b")))
 
@@ -182,31 +200,37 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
 
     Two documents are linked if their shingle sets share ``per_cent`` or more of their
     union; groups are what links connect.  Returns doc_id, n_shingles, component_id (the
-    group's smallest doc_id) and kept (whether the document is that one).  Texts without
-    words are linked with nothing; rows without a doc_id are kept and linked with nothing.
+    group's smallest doc_id), kept (whether the document is that one) and text_hash (the
+    xxhash64 of its text).  Texts without words are linked with nothing; rows without a
+    doc_id are kept and linked with nothing.  Rows that share a doc_id are judged by
+    their own texts; rows that repeat both share one verdict.
     """
     spark = docs.sparkSession
     at = work_dir(spark, "near-duplicates")
     store = lambda df, name: (df.write.parquet(f"{at}/{name}"), spark.read.parquet(f"{at}/{name}"))[1]
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketch = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    sketch = "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, signature binary"
     sketches = store(texts.mapInArrow(_sketcher(TREES, LEAST_DEPTH), sketch), "sketches")
 
     same = ["n_shingles", "set_a", "set_b"]
     classes = store(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("representative")), "classes")
-    chosen = sketches.where("n_shingles > 0").join(classes.select(F.col("representative").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    chosen = sketches.join(classes.withColumnRenamed("representative", "doc_id"), ["doc_id", *same], "left_semi").dropDuplicates(["set_a"]).withColumnRenamed("set_a", "node")
 
     regions = _regions(chosen, TREES, LEAST_DEPTH, store)
     large = F.col("count") > REGION_SIZE
-    inside = regions.where(large).select(F.col("node").alias("doc_id"))
+    named = classes.select(F.col("set_a").alias("node"), F.col("representative").alias("doc_id")).dropDuplicates(["node"])
+    inside = regions.where(large).select("node").join(named, "node")
     if not inside.isEmpty():
         trees = trees_for(MOST_DEPTH, per_cent)
-        again = store(texts.join(inside, "doc_id", "left_semi").mapInArrow(_sketcher(trees, MOST_DEPTH), sketch), "sketches-of-large").where("n_shingles > 0")
+        again = store(texts.join(inside, "doc_id", "left_semi").mapInArrow(_sketcher(trees, MOST_DEPTH), sketch), "sketches-of-large")
+        again = again.withColumnRenamed("set_a", "node").join(inside, ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
         regions = regions.where(~large).unionByName(_regions(again, trees, MOST_DEPTH, store))
-    regions = regions.select("node", "region", F.ceil(F.col("count") / BLOCK_SIZE).alias("blocks"))
+    regions = regions.join(named, "node").select("node", "doc_id", "region", F.ceil(F.col("count") / BLOCK_SIZE).alias("blocks"))
     labels = _link_regions(store(regions, "regions"), texts, per_cent, store)
 
-    labelled = store(classes.join(labels.withColumnRenamed("node", "representative"), "representative", "left").select(*same, F.coalesce("component", "representative").alias("component_id")), "labelled")
-    grouped = sketches.join(labelled, same, "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component_id"))
+    labelled = store(classes.join(labels.withColumnRenamed("node", "set_a"), "set_a", "left").withColumn("component", F.coalesce("component", "set_a")), "labelled")
+    least = labelled.groupBy("component").agg(F.min("representative").alias("component_id"))
+    labelled = store(labelled.join(least, "component").select(*same, "component_id"), "named")
+    grouped = sketches.join(labelled, same, "left").select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component_id"))
     grouped = grouped.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
-    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "n_shingles", "component_id", "kept", "text_hash")

@@ -266,11 +266,41 @@ def test_near_duplicates_equal_brute_force(spark, docs, texts, block_size, monke
                 x, y = sorted((root(a), root(b)))
                 parent[y] = x
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 85).distinct().collect()
-    assert {tuple(r) for r in got} == {(i, len(s), root(i), root(i) == i) for i, s in sets.items()}
+    assert {tuple(r)[:4] for r in got} == {(i, len(s), root(i), root(i) == i) for i, s in sets.items()}
     (unnamed,) = near_duplicates.near_duplicate_groups(docs).where("doc_id IS NULL").collect()
     assert unnamed.kept and unnamed.component_id is None
 
 
+@pytest.fixture
+def scattered(spark):
+    """Have shuffled rows stay in 64 partitions, most of them with a row or none."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_alike_texts_are_linked_across_partitions(spark, scattered):
+    text = prose(77, 300)
+    rows = spark.createDataFrame([(1, text), (2, text + " more")], "doc_id long, text string")
+    assert [r.component_id for r in near_duplicates.near_duplicate_groups(rows).collect()] == [1, 1]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    import corpus_pipeline
+
+    text, other = prose(78, 200), prose(79, 200)
+    rows = [(3, text), (5, text + " more"), (5, other), (6, other + " more"), (None, text), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(docs).where("n_shingles > 0 AND doc_id IS NOT NULL").collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in groups) == [(3, 3, True), (5, 3, False), (5, 5, True), (6, 5, False)]
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, left)) == sorted(str(r) for r in docs.collect() if (r.doc_id, r.text) not in (rows[1], rows[3]))
+
+
 def test_pairs_at_the_threshold_are_found_in_large_regions(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "REGION_SIZE", 1)
     rows = []
