@@ -27,9 +27,13 @@ def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group whose shingle sets overlap by 80 % or more."""
-    dropped = near_duplicates.near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group whose shingle sets overlap by 80 % or more.
+
+    Rows without a doc_id or words stay.  Of rows that share a doc_id, each is judged by its text.
+    """
+    dropped = near_duplicates.near_duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias("id"), "text_hash").distinct()
+    same = (docs["doc_id"] == dropped["id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
