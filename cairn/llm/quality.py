@@ -15,11 +15,13 @@ _WORD_CHAR = r"[^ \t-\r]"
 _SYMBOL = r"[#*$%&|<>]"
 #: Marks between the entries of a menu or a trail of links.
 _SEPARATOR = r"[|»›·•]"
-_SENTENCE_END = r"""[.!?…:;。！？]["'”’»)\]]*[ \t-\r]*$"""
+_SENTENCE_ENDS = list(".!?…:;。！？")
+#: What may follow the end of a sentence: closing marks, then blanks.
+_CLOSING, _BLANKS = "\"'”’»)]", " \t\n\x0b\f\r"
 #: Phrases of notices that sites repeat on every page.
 _NOTICES = (
     "javascript", "cookie", "terms of use", "terms of service", "privacy policy", "all rights reserved",
-    "subscribe to", "newsletter", "click here", "lorem ipsum",
+    "subscribe to", "newsletter", "click here", "log in", "sign up", "lorem ipsum",
 )
 
 
@@ -30,6 +32,10 @@ def _names_notice(lower: Column) -> Column:
     return found
 
 
+def _ends_sentence(line: Column) -> Column:
+    return F.substring(F.rtrim(F.rtrim(line, F.lit(_BLANKS)), F.lit(_CLOSING)), -1, 1).isin(_SENTENCE_ENDS)
+
+
 def line_fails(line: Column, notices: Column) -> Column:
     """Whether a line reads like markup, a menu, shouting or a notice rather than prose.
 
@@ -45,7 +51,7 @@ def line_fails(line: Column, notices: Column) -> Column:
     marked = line.rlike(r"[#*$%&|<>»›·•!]") & (
         (2 * count(_SYMBOL) >= words) | ((count(_SEPARATOR) >= 3) & (5 * count(_SEPARATOR) >= words)) | (3 * count("!!") >= words)
     )
-    return marked | (~F.substring(line, -8, 8).rlike(_SENTENCE_END) & (words < 8)) | (notices & _names_notice(F.lower(line)) & (words <= 25))
+    return marked | (~_ends_sentence(line) & (words < 8)) | (notices & _names_notice(F.lower(line)) & (words <= 25))
 
 
 def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
