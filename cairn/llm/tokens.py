@@ -60,7 +60,8 @@ class Encoder:
 
     Words repeat, so the ids of each word are remembered and only new words go
     through the tokenizer.  Ids come as little-endian unsigned 32-bit bytes.
-    Names of special tokens inside a text are ordinary text.
+    A text with the name of a special token goes through the tokenizer whole, which
+    gives that name the token's own id.
     """
 
     def __init__(self, path: str):
@@ -68,7 +69,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._names = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._tokenize = self._tokenizer.model.tokenize
         self._plain = self._tokenizer.normalizer is None
         self._words = _Words(self._ids, self._letter_ids, {})
@@ -88,6 +89,8 @@ class Encoder:
         """The ids of ``text``; none for a missing or empty one."""
         if not text:
             return b""
+        if any(name in text for name in self._names):
+            return self._ids(text)
         if len(self._words) > _REMEMBERED:
             self._words = _Words(self._ids, self._letter_ids, dict(self._words))
         first, *words = text.replace("\n", " \n").split(" ")

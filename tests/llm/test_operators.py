@@ -54,7 +54,6 @@ def empty(docs):
 @pytest.fixture(scope="module")
 def bpe():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -65,7 +64,7 @@ def folder(tmp_path):
 
 def test_word_by_word_encoding_equals_whole_text_encoding(bpe):
     rng, encode = random.Random(5), encoder(tokenizer_file("byte_bpe_50k.json")).encode
-    letters = " \n\t\r\x1c\x85\xa0 ab'sé1!.,<|endoftext|>漢\x0b"
+    letters = [*" \n\t\r\x1c\x85\xa0 ab'sé1!.,<|endoftext|>漢\x0b", "<|endoftext|>"]
     for _ in range(3000):
         text = "".join(rng.choice(letters) for _ in range(rng.randint(0, 14)))
         assert np.frombuffer(encode(text), "<u4").tolist() == bpe(text), repr(text)
@@ -179,6 +178,14 @@ def test_loser_tree_merges_like_sorting():
         assert list(archives.merge_runs(runs)) == sorted(sum(runs, []))
 
 
+def test_lines_that_fail(spark):
+    good = ["It rained.", "It rained.         ", 'He said "no!")’  \t ', "one two three four five six seven eight", "他来了。", ""]
+    bad = ["Home", "Home. Next", "please log in to see more of this page.", "SIGN UP today.", "a | b | c | d.", "# # x."]
+    judged = spark.createDataFrame([(line, line in bad) for line in good + bad], "line string, bad boolean")
+    found = judged.select("line", "bad", quality.line_fails(F.col("line"), F.lit(True)).alias("fails")).collect()
+    assert [r.line for r in found if r.fails != r.bad and r.line] == []
+
+
 def test_quality_statistics_and_cleaning(spark, docs, texts):
     menu = "Home | News | Sport | Shop | About"
     long = "\n".join(prose(9, 20) for _ in range(1)) + "\n" + prose(8, 60) + "\n" + menu + "\nAccept all cookies to go on.\n" + prose(8, 60)
