@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 TREES, LEAST_DEPTH, MOST_DEPTH = 16, 4, 8
 #: Documents of a region from which prefixes get longer, and those compared at a time.
 REGION_SIZE, BLOCK_SIZE = 20_000, 2_000
+#: Shingles for which a document counts once more in its block, so that long texts share it with fewer others.
+UNIT_SHINGLES = 2_000
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("signature", pa.binary())])
 
 
@@ -135,10 +137,7 @@ def _linker(per_cent: int):
     def link(key: tuple, rows: pa.Table) -> pa.Table:
         """Smallest node that each one can reach over links between whole sets."""
         sets = [s for part in text_slices(rows.combine_chunks().to_batches()[0], "text") for s in shingle_sets(part["text"])]
-        # a row of the same doc_id with another text isn't the node
-        found = {node: s for node, s in zip(rows["node"].to_pylist(), sets) if int(s.sum(dtype=np.uint64).astype(np.int64)) == node}
-        if not found:
-            return pa.table({"node": pa.array([], pa.int64()), "component": pa.array([], pa.int64())})
+        found = dict(zip(rows["node"].to_pylist(), sets))
         docs = np.array(sorted(found), np.int64)
         sets = [found[node] for node in docs.tolist()]
         sizes = np.array([len(s) for s in sets])
@@ -172,26 +171,27 @@ def _linker(per_cent: int):
 def _link_regions(regions: DataFrame, texts: DataFrame, per_cent: int, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``node`` and ``component`` for nodes linked with a smaller one of their region.
 
-    ``regions``: node, doc_id, region (with its smallest node as ``component``) and blocks.
+    ``regions``: node, doc_id, text_hash, region (with its smallest node as ``component``), units and blocks.
     """
+    row = ["node", "doc_id", "text_hash", "region"]
 
     def compare(dealt: DataFrame, name: str) -> DataFrame:
-        linked = texts.select("doc_id", "text").join(dealt, "doc_id").groupBy("region", "block", "part").applyInArrow(_linker(per_cent), "node long, component long")
+        linked = texts.join(dealt, ["doc_id", "text_hash"]).groupBy("region", "block", "part").applyInArrow(_linker(per_cent), "node long, component long")
         return store(linked.where("node <> component"), name)
 
     every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     own_block = F.array(F.pmod(F.xxhash64("node"), "blocks"))
-    dealt = regions.select("node", "doc_id", "region", F.explode(F.when(F.col("node") == F.col("region.component"), every_block).otherwise(own_block)).alias("block"))
+    dealt = regions.select(*row, F.explode(F.when(F.col("node") == F.col("region.component"), every_block).otherwise(own_block)).alias("block"))
     labels = compare(dealt.withColumn("part", F.lit(0).cast("long")), "labels")
 
     apart = F.coalesce("component", "node") != F.col("region.component")
     rest = store(regions.where("blocks > 1").join(labels, "node", "left").where(apart).drop("component"), "rest")
     if rest.isEmpty():
         return labels
-    parts = store(rest.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SIZE).alias("parts")), "parts")
-    given = rest.join(parts, "region").select("node", "doc_id", "region", F.explode(every_block).alias("block"), F.pmod(F.xxhash64("node", F.lit(1)), "parts").alias("part"))
-    others = dealt.join(parts, "region").select("node", "doc_id", "region", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    again = compare(given.unionByName(others).distinct(), "labels-of-rest")
+    parts = store(rest.groupBy("region").agg(F.ceil(F.sum("units") / BLOCK_SIZE).alias("parts")), "parts")
+    given = rest.join(parts, "region").select(*row, F.explode(every_block).alias("block"), F.pmod(F.xxhash64("node", F.lit(1)), "parts").alias("part"))
+    others = dealt.join(parts, "region").select(*row, "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    again = compare(store(given.unionByName(others).distinct(), "dealt-again"), "labels-of-rest")
     return connected_components(labels.unionByName(again).select(F.col("node").alias("a"), F.col("component").alias("b")))
 
 
@@ -213,23 +213,27 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
     sketches = store(texts.mapInArrow(_sketcher(TREES, LEAST_DEPTH), sketch), "sketches")
 
     same = ["n_shingles", "set_a", "set_b"]
-    classes = store(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("representative")), "classes")
-    chosen = sketches.join(classes.withColumnRenamed("representative", "doc_id"), ["doc_id", *same], "left_semi").dropDuplicates(["set_a"]).withColumnRenamed("set_a", "node")
+    classes = store(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select(*same, "first.*"), "classes")
+    chosen = sketches.join(classes, ["doc_id", "text_hash", *same], "left_semi").dropDuplicates(["set_a"]).withColumnRenamed("set_a", "node")
 
     regions = _regions(chosen, TREES, LEAST_DEPTH, store)
     large = F.col("count") > REGION_SIZE
-    named = classes.select(F.col("set_a").alias("node"), F.col("representative").alias("doc_id")).dropDuplicates(["node"])
+    named = classes.select(F.col("set_a").alias("node"), "doc_id", "text_hash", F.ceil(F.col("n_shingles") / UNIT_SHINGLES).alias("units")).dropDuplicates(["node"])
     inside = regions.where(large).select("node").join(named, "node")
     if not inside.isEmpty():
         trees = trees_for(MOST_DEPTH, per_cent)
-        again = store(texts.join(inside, "doc_id", "left_semi").mapInArrow(_sketcher(trees, MOST_DEPTH), sketch), "sketches-of-large")
+        again = store(texts.join(inside, ["doc_id", "text_hash"], "left_semi").mapInArrow(_sketcher(trees, MOST_DEPTH), sketch), "sketches-of-large")
         again = again.withColumnRenamed("set_a", "node").join(inside, ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
         regions = regions.where(~large).unionByName(_regions(again, trees, MOST_DEPTH, store))
-    regions = regions.join(named, "node").select("node", "doc_id", "region", F.ceil(F.col("count") / BLOCK_SIZE).alias("blocks"))
-    labels = _link_regions(store(regions, "regions"), texts, per_cent, store)
+    regions = store(regions.join(named, "node").select(*named.columns, "region"), "members")
+    regions = store(regions.join(regions.groupBy("region").agg(F.ceil(F.sum("units") / BLOCK_SIZE).alias("blocks")), "region"), "regions")
+    # whole texts move once, and only those with a neighbour go on
+    wanted = texts.join(regions.select("doc_id", "text_hash"), ["doc_id", "text_hash"], "left_semi")
+    wanted = store(wanted.groupBy("doc_id", "text_hash").agg(F.first("text").alias("text")), "texts")
+    labels = _link_regions(regions, wanted, per_cent, store)
 
     labelled = store(classes.join(labels.withColumnRenamed("node", "set_a"), "set_a", "left").withColumn("component", F.coalesce("component", "set_a")), "labelled")
-    least = labelled.groupBy("component").agg(F.min("representative").alias("component_id"))
+    least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labelled = store(labelled.join(least, "component").select(*same, "component_id"), "named")
     grouped = sketches.join(labelled, same, "left").select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component_id"))
     grouped = grouped.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
