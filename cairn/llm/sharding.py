@@ -14,6 +14,8 @@ from cairn.session import work_dir
 
 #: Bits after the expected depth that the first pass over the rows sums up.
 _BITS_AHEAD = 6
+#: Shards that one task writes, on average, where there are more than shuffle partitions.
+_SHARDS_A_TASK = 4
 
 
 def _prefix(key: Column, bits: int, of: int = 64) -> Column:
@@ -72,8 +74,9 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int) -> DataFrame:
     shards, bits = build_directory(spark.read.parquet(f"{path}/sizes"), max_bytes)
     shards.write.parquet(f"{path}/directory")
     directory = spark.read.parquet(f"{path}/directory")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), directory.select("shard").distinct().count() // _SHARDS_A_TASK)
     row = docs.select(F.struct(*docs.columns).alias("row"), _prefix(key, bits).alias("row_slot"), key.alias("row_key"))
     own = (F.col("row_slot") == F.col("slot")) & (F.col("key").isNull() | (F.col("row_key") == F.col("key")))
-    placed = row.join(directory.select("slot", "key", "shard"), own).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
+    placed = row.join(directory.select("slot", "key", "shard"), own).repartition(tasks, "shard")
     placed.select("shard", "row").write.partitionBy("shard").parquet(f"{path}/shards")
     return directory
