@@ -1,9 +1,10 @@
 """Licence notices in texts, by a trained classifier whose findings a template must confirm.
 
 A sparse logistic regression over words and word pairs names the licence family of a
-paragraph, or ``unknown``.  It is trained on parts of the notices below, against
-paragraphs of the corpus and sentences that use the same words in other senses.  A
-family counts only above a probability that held-out unknown paragraphs don't reach,
+paragraph, or ``unknown``.  It is trained on the notices below, against sentences that
+use the same words in other senses and lines of the corpus: those that hold a notice's
+words but resemble no notice come first, as they are what the classifier must judge.  A
+family counts only above a probability that hardly any held-out unknown line reaches,
 and only if the paragraph repeats enough of one of the family's templates.
 
 Everything is DataFrame operations and Spark's own machine learning.
@@ -16,13 +17,14 @@ import re
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Notices as projects and pages print them, by family.
-TEMPLATES = {
+NOTICES = {
     "mit": (
         "Released under the MIT License.",
+        "This project is MIT licensed.",
         "Licensed under the MIT license",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
@@ -41,6 +43,19 @@ TEMPLATES = {
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "epl": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
+    "boost": ("Distributed under the Boost Software License, Version 1.0.",),
+    "zlib": (
+        "Released under the zlib License.",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.",
+    ),
     "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "cc-by-nc": (
         "Licensed under CC BY-NC 4.0.",
@@ -51,6 +66,25 @@ TEMPLATES = {
     "public-domain": ("This work is dedicated to the public domain under the CC0 license.", "Released into the public domain under the Unlicense"),
     "all-rights-reserved": ("All rights reserved.", "Copyright by the authors. All rights reserved."),
 }
+#: Names of the families in SPDX tags.
+SPDX_NAMES = {
+    "mit": ("MIT",),
+    "apache": ("Apache-2.0",),
+    "gpl": ("GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "lgpl": ("LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later"),
+    "agpl": ("AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"),
+    "bsd": ("BSD-2-Clause", "BSD-3-Clause"),
+    "isc": ("ISC",),
+    "epl": ("EPL-1.0", "EPL-2.0"),
+    "boost": ("BSL-1.0",),
+    "zlib": ("Zlib",),
+    "mpl": ("MPL-2.0",),
+    "cc-by-nc": ("CC-BY-NC-4.0",),
+    "cc-by-sa": ("CC-BY-SA-4.0",),
+    "cc-by": ("CC-BY-4.0",),
+    "public-domain": ("CC0-1.0", "Unlicense"),
+}
+TEMPLATES = {family: texts + tuple(f"SPDX-License-Identifier: {name}" for name in SPDX_NAMES.get(family, ())) for family, texts in NOTICES.items()}
 #: The same words in other senses.
 OTHER_SENSES = (
     "He lost his driving license after the accident.",
@@ -69,8 +103,10 @@ OTHER_SENSES = (
 #: Share of a template that a notice repeats at least.
 LEAST_OVERLAP = 0.6
 FEATURES = 1 << 12
-#: Paragraphs of the corpus that the classifier learns as unknown, at most.
+#: Documents whose lines the classifier may learn as unknown, and lines that it learns, at most.
 CORPUS_SAMPLE = 2000
+#: Share of a template from which a line of the corpus may be a part of a notice, so isn't learnt as unknown.
+_RESEMBLES = 0.3
 
 
 def cues(least_overlap: float) -> list[str]:
@@ -106,26 +142,41 @@ def _features(df: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(df)
 
 
+def _templates(spark: SparkSession) -> DataFrame:
+    rows = [(family, text) for family, texts in TEMPLATES.items() for text in texts]
+    return _with_terms(spark.createDataFrame(rows, "family string, template string"), "template")
+
+
+def _unknown_lines(docs: DataFrame) -> DataFrame:
+    """``text`` of different corpus lines that resemble no notice, those with a cue first."""
+    ids = docs.where("doc_id IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(CORPUS_SAMPLE)
+    lines = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select(F.posexplode(F.split("text", "\n")).alias("at", "text"))
+    cue = _has_cue(F.col("text"))
+    lines = lines.where(cue | (F.col("at") == 0)).select("text").distinct().orderBy(~cue, F.xxhash64("text")).limit(CORPUS_SAMPLE)
+    size = F.size(F.array_distinct("terms")).alias("size")
+    parts = _templates(docs.sparkSession).select("template", size, F.explode(F.array_distinct("terms")).alias("term"))
+    terms = _with_terms(lines, "text").select("text", F.explode(F.array_distinct("terms")).alias("term"))
+    shared = terms.join(F.broadcast(parts), "term").groupBy("text", "template", "size").count()
+    return lines.join(shared.where(F.col("count") >= _RESEMBLES * F.col("size")), "text", "left_anti")
+
+
 def train(docs: DataFrame) -> tuple[LogisticRegressionModel, list[str], float]:
     """The classifier, its families by label, and the least probability that counts.
 
-    Trains on a sample of ``CORPUS_SAMPLE`` paragraphs of ``docs`` at most, the notices
-    and parts of them.  A third of the unknown paragraphs is held out to set the least
-    probability.
+    Trains on the notices and at most ``CORPUS_SAMPLE`` lines of ``docs``.  A third of
+    the unknown lines is held out; one in a hundred of them may reach the least probability.
     """
     spark = docs.sparkSession
     families = ["unknown", *TEMPLATES]
     notices = spark.createDataFrame([(float(i), text) for i, family in enumerate(families[1:], 1) for text in TEMPLATES[family]], "label double, text string")
     framed = [F.col("text"), *[F.concat(F.lit(before), F.col("text"), F.lit(after)) for before, after in (("This file is ", " See the file for details."), ("The code and its documentation: ", ""), ("", " For more, ask the authors."))]]
     notices = notices.select("label", F.explode(F.array(*framed)).alias("text"))
-    picked = docs.where("text IS NOT NULL").select(F.substring_index("text", "\n", 1).alias("text"), F.xxhash64("doc_id").alias("order"))
-    corpus = picked.orderBy("order").limit(CORPUS_SAMPLE).select("text")
-    others = corpus.unionByName(spark.createDataFrame([(text,) for text in OTHER_SENSES for _ in range(5)], "text string"))
-    others = others.where(~_has_cue(F.col("text")) | F.col("text").isin(*OTHER_SENSES)).select(F.lit(0.0).alias("label"), "text")
+    senses = spark.createDataFrame([(text,) for text in OTHER_SENSES for _ in range(5)], "text string")
+    others = _unknown_lines(docs).unionByName(senses).select(F.lit(0.0).alias("label"), "text")
     rows = _features(_with_terms(notices.unionByName(others), "text")).withColumn("held_out", (F.col("label") == 0) & (F.pmod(F.xxhash64("text"), F.lit(3)) == 0)).coalesce(1).cache()
     model = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.1, maxIter=60).fit(rows.where("NOT held_out"))
     highest = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
-    reached = model.transform(rows.where("held_out")).agg(F.max(highest)).first()[0]
+    reached = model.transform(rows.where("held_out")).agg(F.percentile(highest, F.lit(0.99))).first()[0]
     rows.unpersist()
     return model, families, max(0.5, reached or 0.0)
 
@@ -156,7 +207,6 @@ def find_licenses(docs: DataFrame, least_overlap: float = LEAST_OVERLAP) -> Data
     overlap: the share of a template's words and word pairs that it repeats, for the
     family's nearest template.
     """
-    spark = docs.sparkSession
     model, families, least = train(docs)
     has_cue = lambda text: _has_cue(text, least_overlap)
     paragraphs = _paragraphs(docs.where(has_cue(F.col("text")))).where(has_cue(F.concat_ws(" ", "lines")))
@@ -165,8 +215,7 @@ def find_licenses(docs: DataFrame, least_overlap: float = LEAST_OVERLAP) -> Data
     scored = model.transform(_features(_with_terms(lines.where(has_cue(F.col("line"))), "line")))
     family = F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1)
     scored = scored.select("doc_id", "start", "run", "n_lines", "at", "terms", family.alias("family"), F.array_max(vector_to_array("probability")).alias("probability"))
-    templates = spark.createDataFrame([(family, text) for family, texts in TEMPLATES.items() for text in texts], "family string, template string")
-    templates = _with_terms(templates, "template").groupBy("family").agg(F.collect_list("terms").alias("templates"))
+    templates = _templates(docs.sparkSession).groupBy("family").agg(F.collect_list("terms").alias("templates"))
     likely = scored.where((F.col("family") != "unknown") & (F.col("probability") > least)).join(F.broadcast(templates), "family")
     overlap = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect("terms", t)) / F.size(F.array_distinct(t))))
     found = likely.withColumn("overlap", overlap).where(F.col("overlap") >= least_overlap)

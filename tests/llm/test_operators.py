@@ -234,6 +234,30 @@ def test_wrapped_and_short_license_notices_are_found(spark, docs):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(50, 2, "gpl"), (51, 0, "bsd"), (52, 0, "cc-by-sa"), (53, 0, "public-domain")}
 
 
+#: Notices worded otherwise than the templates, and lines made up for the test that only speak of licences.
+HELD_OUT_NOTICES = {
+    "mit": ("// SPDX-License-Identifier: MIT", "This library is MIT licensed.", "The code is released under the MIT license."),
+    "isc": ("Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",),
+    "epl": ("This program is made available under the terms of the Eclipse Public License 2.0", "# SPDX-License-Identifier: EPL-2.0"),
+    "boost": ("Distributed under the Boost Software License, Version 1.0. (See the file LICENSE)",),
+    "gpl": (" * SPDX-License-Identifier: GPL-2.0-only", "This program is licensed under the GNU General Public License, version 3."),
+    "apache": ("The files are licensed under the Apache License, Version 2.0",),
+}
+NO_NOTICES = (
+    "The Apache License is often compared with others in lectures.", "Which license should a young project choose?", "He wrote a book about the history of public licenses.",
+    "Eclipse and Boost are names of well known software.", "The program is distributed at the entrance of the theatre.", "Permission to enter the building is granted by the porter.",
+)
+
+
+def test_held_out_notices_are_found_and_named(spark, docs):
+    notices = [(family, text) for family, texts in HELD_OUT_NOTICES.items() for text in texts]
+    rows = [(i, text) for i, text in enumerate([text for _, text in notices] + list(NO_NOTICES), 1000)]
+    found = licenses.find_licenses(docs.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id long, text string"))).collect()
+    named, right = {(r.doc_id, r.family) for r in found}, {(i, family) for i, (family, _) in enumerate(notices, 1000)}
+    recall, precision = len(named & right) / len(right), len(named & right) / len(named)
+    assert recall == 1 and precision == 1, (recall, precision, right - named, named - right)
+
+
 def test_no_notice_is_without_a_cue():
     for template in (text for texts in licenses.TEMPLATES.values() for text in texts):
         words = [w for w in re.split(r"[^a-z0-9.-]+|[.](?!\d)", template.lower()) if w]
