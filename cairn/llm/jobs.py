@@ -34,10 +34,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of all documents into a new rollup by source, language and tokenizer version."""
-    path = work_dir(spark, "token-totals")
     counts = rollups.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER), TOKENIZER.removesuffix(".json"))
-    rollups.commit_batch(counts.withColumns({"op": F.lit("insert"), "old_tokens": F.lit(0)}), path, "documents")
-    return rollups.totals(spark, path)
+    return rollups.apply_batches(spark, [("documents", counts.withColumns({"op": F.lit("insert"), "old_tokens": F.lit(0)}))])
 
 
 def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:

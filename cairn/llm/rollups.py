@@ -9,13 +9,14 @@ batch, also after a crash half way, changes nothing: one attempt of each batch c
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.tokens import encoder
+from cairn.session import work_dir
 
 GROUP = ("source", "lang", "tokenizer_version")
 
@@ -57,6 +58,14 @@ def commit_batch(changes: DataFrame, path: str, batch_id: str) -> None:
     commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
+def apply_batches(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """Totals of a new rollup after batches of changes, each given with its id, in turn."""
+    path = work_dir(spark, "token-totals")
+    for batch_id, changes in batches:
+        commit_batch(changes, path, batch_id)
+    return totals(spark, path)
+
+
 def totals(spark: SparkSession, path: str) -> DataFrame:
     """Documents and tokens of each group over all committed batches; groups without documents are left out."""
     valid = spark.read.parquet(f"{path}/commits").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
