@@ -35,6 +35,8 @@ TREES, LEAST_DEPTH, MOST_DEPTH = 16, 4, 8
 REGION_SIZE, BLOCK_SIZE = 20_000, 2_000
 #: Shingles for which a document counts once more in its block, so that long texts share it with fewer others.
 UNIT_SHINGLES = 2_000
+#: Bits of the filter for texts with a neighbour: 16 MB at any input size.
+FILTER_BITS = 1 << 27
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("signature", pa.binary())])
 
 
@@ -195,6 +197,19 @@ def _link_regions(regions: DataFrame, texts: DataFrame, per_cent: int, store: Ca
     return connected_components(labels.unionByName(again).select(F.col("node").alias("a"), F.col("component").alias("b")))
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of ``texts`` that share doc_id and text_hash with ``wanted``, and few others.
+
+    Keys set bits of a broadcast bitmap of fixed size, so the other texts needn't be
+    shuffled.  The fuller the bitmap, the more of them pass; none that is wanted is lost.
+    """
+    slot = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(FILTER_BITS))
+    bucket, at = F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot)
+    marks = wanted.select(bucket, at.alias("at")).groupBy("bucket").agg(F.bitmap_construct_agg("at").alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.withColumn("bucket", bucket).join(F.broadcast(marks), "bucket").where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*texts.columns)
+
+
 def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
     """The near-duplicate group of each row of ``docs`` (doc_id, text).
 
@@ -227,8 +242,7 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
         regions = regions.where(~large).unionByName(_regions(again, trees, MOST_DEPTH, store))
     regions = store(regions.join(named, "node").select(*named.columns, "region"), "members")
     regions = store(regions.join(regions.groupBy("region").agg(F.ceil(F.sum("units") / BLOCK_SIZE).alias("blocks")), "region"), "regions")
-    # whole texts move once, and only those with a neighbour go on
-    wanted = texts.join(regions.select("doc_id", "text_hash"), ["doc_id", "text_hash"], "left_semi")
+    wanted = _likely(texts, regions).join(regions.select("doc_id", "text_hash"), ["doc_id", "text_hash"], "left_semi")
     wanted = store(wanted.groupBy("doc_id", "text_hash").agg(F.first("text").alias("text")), "texts")
     labels = _link_regions(regions, wanted, per_cent, store)
 

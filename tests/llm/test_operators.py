@@ -302,6 +302,12 @@ def test_near_duplicates_equal_brute_force(spark, docs, texts, block_size, monke
     assert unnamed.kept and unnamed.component_id is None
 
 
+def test_filter_keeps_all_wanted_texts_and_few_others(spark):
+    keys = spark.range(20_000).selectExpr("id AS doc_id", "xxhash64(id) AS text_hash", "'x' AS text")
+    found = {r.doc_id for r in near_duplicates._likely(keys, keys.where("doc_id % 7 = 0")).collect()}
+    assert found >= set(range(0, 20_000, 7)) and len(found) < 2_900
+
+
 @pytest.fixture
 def scattered(spark):
     """Have shuffled rows stay in 64 partitions, most of them with a row or none."""
