@@ -242,7 +242,8 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
         regions = regions.where(~large).unionByName(_regions(again, trees, MOST_DEPTH, store))
     regions = store(regions.join(named, "node").select(*named.columns, "region"), "members")
     regions = store(regions.join(regions.groupBy("region").agg(F.ceil(F.sum("units") / BLOCK_SIZE).alias("blocks")), "region"), "regions")
-    wanted = _likely(texts, regions).join(regions.select("doc_id", "text_hash"), ["doc_id", "text_hash"], "left_semi")
+    # an inner join, as Spark would move a semi join below the filter
+    wanted = _likely(texts, regions).join(regions.select("doc_id", "text_hash"), ["doc_id", "text_hash"])
     wanted = store(wanted.groupBy("doc_id", "text_hash").agg(F.first("text").alias("text")), "texts")
     labels = _link_regions(regions, wanted, per_cent, store)
 
