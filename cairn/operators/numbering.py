@@ -12,6 +12,11 @@ work:
 * a row's predecessor is the previous row of its range, or, for a range's first
   row, the last row of the nearest earlier non-empty range.
 
+Values that follow from the rows before (the previous row, a running count) are
+added in a pass over each range as it is stored, so full rows are shuffled only
+once, when they are dealt into ranges.  That pass hands rows to Python in Arrow
+batches; their columns must be of types that Arrow can hold.
+
 The only data that meets in one place is one small row per range (or per range
 and group).  Group positions put the group columns first in the order;
 statistics are gathered per (range, group), so a group holding a large share
@@ -20,14 +25,19 @@ of all rows is spread over many ranges and tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cairn.session import reliable_checkpoint
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
+#: Rows of per-range and per-group statistics up to which they are broadcast.
+_BROADCAST_ROWS = 100_000
 
 
 def _sort_exprs(order: Sequence[Column | str]) -> list[Column]:
@@ -51,6 +61,45 @@ def ranged_rows(df: DataFrame, order: Sequence[Column | str], num_ranges: int |
     ).drop("_mid")
 
 
+def _in_stored_order(df: DataFrame, name: str, step: Callable[[pa.Array, pa.Array | None], tuple[pa.Array, pa.Array]]) -> DataFrame:
+    """``df`` with column ``name`` rewritten along the rows of each partition.
+
+    ``step`` gets the column's next values and what it handed on from those before
+    (None at first), and returns as many new values and what to hand on.
+    """
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        handed_on = None
+        for batch in batches:
+            if batch.num_rows:
+                at = batch.schema.get_field_index(name)
+                values, handed_on = step(batch.column(at), handed_on)
+                yield batch.set_column(at, pa.field(name, values.type), values)
+
+    fields = [StructField(f.name, f.dataType, f.nullable or f.name == name) for f in df.schema]
+    return df.mapInArrow(rewrite, StructType(fields))
+
+
+def _one_row_later(values: pa.Array, before: pa.Array | None) -> tuple[pa.Array, pa.Array]:
+    first = pa.nulls(1, values.type) if before is None else before
+    return pa.concat_arrays([first, values[:-1]]), values[-1:]
+
+
+def _running_total(values: pa.Array, before: pa.Array | None) -> tuple[pa.Array, pa.Array]:
+    totals = pc.cumulative_sum(values, start=None if before is None else before[0])
+    return totals, totals[-1:]
+
+
+def _with_previous(rows: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """``rows`` of :func:`ranged_rows` with ``_prev``: the previous row's ``carry`` columns as a struct."""
+    carried = F.struct(*[F.col(c) for c in carry])
+    last = rows.groupBy("_pid").agg(F.max_by(carried, F.col("_local")).alias("_last"))
+    boundary = last.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_before"))
+    inside = _in_stored_order(rows.withColumn("_lag", carried), "_lag", _one_row_later)
+    prev = F.when(F.col("_local") == 0, F.col("_before")).otherwise(F.col("_lag"))
+    return inside.join(F.broadcast(boundary), "_pid", "left").withColumn("_prev", prev).drop("_before", "_lag")
+
+
 def _range_offsets(per_range: DataFrame) -> DataFrame:
     """(_pid, _offset): rows in all earlier ranges, from one row per range."""
     return per_range.select(
@@ -74,6 +123,8 @@ def number_rows(
     (1-based position inside the group) and ``_group_n`` (group size).
     The numbers do not depend on how the input is partitioned.  The ranged
     rows are read twice: once for the per-range statistics, once for output.
+    With more than ``_BROADCAST_ROWS`` groups and ranges, rows are shuffled once
+    more to meet their group's statistics.
     """
     rows = ranged_rows(df, order, num_ranges)
     keys = list(group_cols or [])
@@ -103,6 +154,9 @@ def number_rows(
         "_group_first",
         "_group_n",
     )
+    stats = reliable_checkpoint(stats)
+    if stats.count() <= _BROADCAST_ROWS:
+        stats = F.broadcast(stats)
     cond = [rows["_pid"] == stats["_s_pid"]] + [rows[k].eqNullSafe(stats[f"_s_{k}"]) for k in keys]
     out = (
         rows.join(stats, cond)
@@ -121,24 +175,14 @@ def previous_in_order(
     """Add ``_prev_<c>`` for each ``c`` in ``carry``: the value on the previous
     row in the total order, and ``_has_prev`` (false only for the first row).
 
-    Inside a range the previous row comes from a window over that range only
-    (ranges are balanced by construction).  A range's first row takes the last
-    row of the nearest earlier non-empty range from a table with one row per
-    range, which is broadcast.
+    Inside a range the previous row is the one stored before (ranges are balanced
+    by construction).  A range's first row takes the last row of the nearest
+    earlier non-empty range from a table with one row per range, which is
+    broadcast.
     """
-    rows = ranged_rows(df, order, num_ranges)
-    carried = F.struct(*[F.col(c) for c in carry])
-    last = rows.groupBy("_pid").agg(F.max_by(carried, F.col("_local")).alias("_last"))
-    boundary = last.select(
-        F.col("_pid").alias("_b_pid"), F.lag("_last").over(Window.orderBy("_pid")).alias("_before")
-    )
-    w = Window.partitionBy("_pid").orderBy("_local")
-    inside = rows.withColumn("_lag", F.lag(carried).over(w))
-    joined = inside.join(F.broadcast(boundary), inside["_pid"] == boundary["_b_pid"], "left")
-    prev = F.when(F.col("_local") == 0, F.col("_before")).otherwise(F.col("_lag"))
-    return joined.select(
-        *df.columns, prev.isNotNull().alias("_has_prev"), *[prev[c].alias(f"_prev_{c}") for c in carry]
-    )
+    rows = _with_previous(ranged_rows(df, order, num_ranges), carry)
+    prev = F.col("_prev")
+    return rows.select(*df.columns, prev.isNotNull().alias("_has_prev"), *[prev[c].alias(f"_prev_{c}") for c in carry])
 
 
 def number_segments(
@@ -152,29 +196,18 @@ def number_segments(
 
     ``starts(prev)`` receives the previous row's ``carry`` columns as a struct
     (NULL for the first row) and returns whether the current row opens a new
-    run.  Runs are numbered by a running count of starts: inside a range by a
-    window over that range, plus the number of starts in earlier ranges from a
+    run.  Runs are numbered by a running count of starts: inside a range along
+    its stored rows, plus the number of starts in earlier ranges from a
     one-row-per-range table.  A run spanning many ranges (a very active key) is
     handled by many tasks.
     """
-    rows = ranged_rows(df, order, num_ranges)
-    carried = F.struct(*[F.col(c) for c in carry])
-    last = rows.groupBy("_pid").agg(F.max_by(carried, F.col("_local")).alias("_last"))
-    boundary = last.select(
-        F.col("_pid").alias("_b_pid"), F.lag("_last").over(Window.orderBy("_pid")).alias("_before")
-    )
-    w = Window.partitionBy("_pid").orderBy("_local")
-    inside = rows.withColumn("_lag", F.lag(carried).over(w))
-    joined = inside.join(F.broadcast(boundary), inside["_pid"] == boundary["_b_pid"], "left")
-    prev = F.when(F.col("_local") == 0, F.col("_before")).otherwise(F.col("_lag"))
-    flagged = joined.withColumn("_start", F.coalesce(starts(prev), F.lit(True)).cast("long"))
-    per_range = flagged.groupBy("_pid").agg(F.sum("_start").alias("_size"))
-    offsets = _range_offsets(per_range)
-    running = F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = _with_previous(ranged_rows(df, order, num_ranges), carry)
+    flagged = rows.select(*df.columns, "_pid", F.coalesce(starts(F.col("_prev")), F.lit(True)).cast("long").alias("_start"))
+    offsets = _range_offsets(flagged.groupBy("_pid").agg(F.sum("_start").alias("_size")))
     return (
-        flagged.withColumn("_within", running)
+        _in_stored_order(flagged, "_start", _running_total)
         .join(F.broadcast(offsets), "_pid")
-        .select(*df.columns, (F.col("_offset") + F.col("_within")).alias("_segment"))
+        .select(*df.columns, (F.col("_offset") + F.col("_start")).alias("_segment"))
     )
 
 

@@ -15,7 +15,8 @@ from cairn.operators import changes as C
 from cairn.operators import history as H
 from cairn.operators import integrity as I
 from cairn.operators.joins import band_join
-from cairn.operators.numbering import number_rows, previous_in_order
+from cairn.operators import numbering
+from cairn.operators.numbering import number_rows, number_segments, previous_in_order
 from cairn.operators.quantified import compare_all, compare_any, set_summary
 
 
@@ -41,6 +42,41 @@ def test_numbering_spreads_a_hot_group(spark):
     assert hot == list(range(1, 1801))
 
 
+def test_numbering_with_more_groups_than_are_broadcast(spark, monkeypatch):
+    df = spark.createDataFrame([(i % 50 if i % 3 else None, i) for i in range(600)], "g int, id int")
+    read = lambda: sorted((r["id"], r["_rn"], r["_group_rn"], r["_group_n"]) for r in number_rows(df, ["g", "id"], group_cols=["g"], num_ranges=7).collect())
+    few = read()
+    monkeypatch.setattr(numbering, "_BROADCAST_ROWS", 0)
+    assert read() == few
+
+
+def test_segments_continue_over_ranges_and_batches(spark):
+    # Runs of one key in which neighbours are at most 3 apart; one key holds most rows.
+    rows = sorted(("hot" if i % 8 else f"k{i % 5}", (i * i) % 4001) for i in range(1200))
+    expected, segment = [], 0
+    for before, row in zip([None, *rows], rows):
+        segment += before is None or before[0] != row[0] or row[1] - before[1] > 3
+        expected.append((*row, segment))
+    opens = lambda prev: (prev["k"] != F.col("k")) | (F.col("t") - prev["t"] > 3)
+    df = spark.createDataFrame(rows, "k string, t int")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(batch)
+    try:
+        for ranges, size in ((1, 7), (9, 50), (40, 10_000)):
+            spark.conf.set(batch, size)
+            got = number_segments(df.repartition(5), ["k", "t"], ["k", "t"], opens, num_ranges=ranges)
+            assert sorted(tuple(r) for r in got.collect()) == expected
+    finally:
+        spark.conf.set(batch, usual)
+
+
+def test_previous_rows_are_found_without_a_second_shuffle(spark):
+    df = spark.createDataFrame([(i % 3, i, "x" * 9) for i in range(90)], "g int, t int, body string")
+    plan = previous_in_order(df, ["g", "t"], ["t"], num_ranges=4)._jdf.queryExecution().sparkPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window" in line]
+    assert len(windows) == 1 and "_last" in windows[0]  # over one row per range
+
+
 def test_previous_in_order_across_ranges(spark):
     # Most rows in one group; more ranges than distinct values leaves some empty.
     rows = [("hot" if i % 9 else None, i // 3, float(i)) for i in range(900)]
