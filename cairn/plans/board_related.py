@@ -23,13 +23,8 @@ def related_posts(views: DataFrame, k: int = 5) -> DataFrame:
     path = work_dir(spark, "related-posts")
     views.where("client_id IS NOT NULL").select("client_id", "seq").distinct().write.parquet(path)
     viewed = spark.read.parquet(path)
-    clients = viewed.groupBy("seq").agg(F.count(F.lit(1)).alias("n"))
-    sizes = lambda seq, n: clients.select(F.col("seq").alias(seq), F.col("n").alias(n))
-    pairs = shared_groups(viewed, "client_id", "seq").join(sizes("first", "_n1"), "first").join(sizes("second", "_n2"), "second")
-    either = pairs.withColumn("either", F.col("_n1") + F.col("_n2") - F.col("shared"))
-    order = F.expr(f"({_SCORE_UNIT} * shared) DIV either").alias("_order")
-    both_ways = F.inline(F.array(*[F.struct(F.col(a).alias("seq"), F.col(b).alias("related_seq")) for a, b in (("first", "second"), ("second", "first"))]))
-    scored = either.select("shared", "either", order, both_ways)
+    pairs = shared_groups(viewed, "client_id", "seq", k)
+    scored = pairs.select(F.col("first").alias("seq"), F.col("second").alias("related_seq"), "shared", "either", F.expr(f"({_SCORE_UNIT} * shared) DIV either").alias("_order"))
     ranked = scored.withColumn("place", F.expr("row_number() OVER (PARTITION BY seq ORDER BY _order DESC, related_seq)"))
     return ranked.where(F.col("place") <= k).select(
         "seq", F.col("place").cast("long").alias("place"), "related_seq", F.col("shared").alias("clients"), (F.col("shared") / F.col("either")).alias("score")

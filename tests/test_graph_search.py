@@ -70,6 +70,17 @@ def test_related_posts_equal_exact_fractions_of_all_pairs(spark, monkeypatch, pa
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+@pytest.mark.parametrize("part_items", [300, 1 << 20])
+def test_pairs_of_a_very_active_client_are_not_all_kept(spark, monkeypatch, part_items):
+    monkeypatch.setattr(together, "PART_ITEMS", part_items)
+    views = spark.range(1, 2001).selectExpr("'all' AS client_id", "id AS seq")
+    views = views.union(spark.range(1, 2001).selectExpr("concat('c', id DIV 2)", "id"))  # 2 and 3 share a second client, 4 and 5, ...
+    pairs = together.shared_groups(views, "client_id", "seq", 3).collect()
+    assert len(pairs) <= 2000 * 3 * math.ceil(4000 / part_items)  # of two million pairs
+    best = {r.first: (r.second, r.shared, r.either) for r in sorted(pairs, key=lambda r: (-r.shared / r.either, r.second), reverse=True)}
+    assert best == {p: (p ^ 1, 2, 2) if 1 < p < 2000 else (2 if p == 1 else 1, 1, 3) for p in range(1, 2001)}
+
+
 POSTS = [
     (1, "Apple <b>pie</b>", "an apple, an APPLE; naïve 한글 x<y"), (2, None, "<script>apple</script>"), (3, "", "a < b"),
     (4, "<only tags>", None), (5, "été 12-34", "<a\nhref='pie'>pie</a>pie"), (6, "the apple", "apple" + " apple" * 2000),
