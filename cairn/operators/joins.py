@@ -34,13 +34,14 @@ def band_join(df: DataFrame, bands: DataFrame, value: Column, lo: str, hi: str,
 
 
 def spread_keys(keys: DataFrame) -> DataFrame:
-    """Deal out a side of unique keys anew before it is joined.
+    """Have a join deal out a side of unique keys anew.
 
     A grouped side is already partitioned by its key, so a join would reuse that
     partitioning, and Spark could not split a key that is very common on the
-    other side.
+    other side.  Coalescing to as many partitions as a shuffle makes moves no rows,
+    but the join can't rely on the old partitioning any more.
     """
-    return keys.repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return keys.coalesce(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

@@ -50,6 +50,16 @@ def test_repeated_keys_is_aggregate_and_join(spark, sf):
     assert "HashAggregate" in text and "Window" not in text
 
 
+def test_frequent_keys_are_shuffled_once_before_they_are_joined(spark, sf):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(lineitems.lineitem_repeated_keys(spark, sf))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert text.count("Exchange ") == 3  # the rows, the counts and the keys found frequent
+
+
 def test_keyset_page_filter_reaches_the_scan(spark, sf):
     text = plan_text(board.board_page_after(spark, sf, after_seq=100).drop("place"))
     assert "LessThan(seq,100)" in text
